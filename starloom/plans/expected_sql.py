@@ -113,3 +113,121 @@ select store_key, product_key, strftime(transaction_time, '%Y-%m') as year_month
        cast(sum(quantity) as bigint) as total_quantity,
        cast(sum(amount) as decimal(20,2)) as total_amount, {_audit(True)}
 from sales_tmp group by 1, 2, 3"""
+
+
+# --------------------------------------------------------------------------- staged files
+# Column kinds of each staged entity, in file order, with text widths.
+_STAGED_COLUMNS = {
+    "country": [("id", "id"), ("country_desc", "text256")],
+    "region": [("id", "id"), ("country_id", "int"), ("region_desc", "text256")],
+    "store": [("id", "id"), ("region_id", "int"), ("store_desc", "text256")],
+    "category": [("id", "id"), ("category_desc", "text1024")],
+    "subcategory": [("id", "id"), ("category_id", "int"), ("subcategory_desc", "text256")],
+    "product": [("id", "id"), ("subcategory_id", "int"), ("product_desc", "text256")],
+    "customer": [("id", "id"), ("customer_first_name", "text256"), ("customer_middle_name", "text256"),
+                 ("customer_last_name", "text256"), ("customer_address", "text256")],
+    "sales": [("id", "id"), ("store_id", "required"), ("product_id", "required"), ("customer_id", "int"),
+              ("transaction_time", "time"), ("quantity", "int"), ("amount", "money"), ("discount", "money")],
+}
+
+_TIME_RE = r"\s*([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})\s+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\.[0-9]+)?\s*"
+
+
+def _norm_time(t: str) -> str:
+    g = [f"regexp_extract({t}, '{_TIME_RE}', {i})" for i in range(1, 8)]
+    frac = f"rpad(coalesce(nullif(substr({g[6]}, 2, 6), ''), '0'), 6, '0')"
+    return (f"case when regexp_full_match({t}, '{_TIME_RE}') and cast({g[5]} as int) < 60 then "
+            f"try_cast(lpad({g[0]}, 4, '0') || '-' || lpad({g[1]}, 2, '0') || '-' || lpad({g[2]}, 2, '0') || ' ' || "
+            f"lpad({g[3]}, 2, '0') || ':' || lpad({g[4]}, 2, '0') || ':' || lpad({g[5]}, 2, '0') || '.' || {frac} "
+            f"as timestamp) end")
+
+
+def _is_int(t: str) -> str:
+    return f"(regexp_full_match({t}, '-?[0-9]+') and try_cast({t} as bigint) is not null)"
+
+
+def _field_error(t: str, kind: str) -> str:
+    if kind == "id":
+        return f"case when {t} is null then 'missing_id' when not {_is_int(t)} then 'bad_number' end"
+    if kind == "required":
+        return f"case when {t} is null then 'missing_required' when not {_is_int(t)} then 'bad_number' end"
+    if kind == "int":
+        return f"case when {t} is not null and not {_is_int(t)} then 'bad_number' end"
+    if kind == "money":
+        return (f"case when {t} is not null and not regexp_full_match({t}, '-?[0-9]{{1,18}}([.][0-9]{{1,2}})?') "
+                f"then 'bad_number' end")
+    if kind == "time":
+        return f"case when {t} is not null and ({_norm_time(t)}) is null then 'bad_time' end"
+    width = int(kind[4:])
+    return f"case when length({t}) > {width} then 'too_long' end"
+
+
+def _reason() -> str:
+    whens = []
+    for entity, cols in _STAGED_COLUMNS.items():
+        errs = ", ".join(_field_error(f"fl[{i + 1}]", k) for i, (_, k) in enumerate(cols))
+        whens.append(f"when entity = '{entity}' then case when len(fl) <> {len(cols)} then 'field_count' "
+                     f"else coalesce({errs}) end")
+    return "case " + " ".join(whens) + " else 'unknown_entity' end"
+
+
+_CHECKED = f"""lines as (select distinct file_name, line_no, line, staged_at from staged_lines),
+files as (select file_name, min(staged_at) as first_staged_at, count(distinct staged_at) as deliveries
+          from lines group by file_name),
+cur as (select l.*, f.first_staged_at, f.deliveries,
+               regexp_extract(l.file_name, '^(.*)_data[.]csv/', 1) as entity
+        from lines l join files f on f.file_name = l.file_name and l.staged_at = f.first_staged_at),
+data as (select *, list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+                    lambda x: case when x = '' then null
+                              when length(x) >= 2 and starts_with(x, '"') and ends_with(x, '"')
+                              then replace(x[2:length(x) - 1], '""', '"') else x end) as fl
+         from cur where line_no > 1),
+checked as (select *, {_reason()} as reason from data),
+manifest as (
+  select c.file_name, c.entity, cast(c.deliveries as bigint) as deliveries, c.first_staged_at,
+         cast(count(d.line_no) as bigint) as data_lines, cast(count(d.reason) as bigint) as bad_lines,
+         case when count(d.reason) > 0 then 'rejected' else 'accepted' end as status
+  from (select distinct file_name, entity, deliveries, first_staged_at from cur) c
+  left join checked d on d.file_name = c.file_name
+  group by c.file_name, c.entity, c.deliveries, c.first_staged_at)"""
+
+STAGED_FILE_MANIFEST_SQL = f"with {_CHECKED}\nselect * from manifest"
+QUARANTINE_STAGED_LINES_SQL = (
+    f"with {_CHECKED}\nselect file_name, line_no, line, reason from checked where reason is not null"
+)
+
+
+def _parsed(entity: str) -> str:
+    cols = _STAGED_COLUMNS[entity]
+    out = []
+    for i, (name, kind) in enumerate(cols):
+        t = f"fl[{i + 1}]"
+        if kind in ("id", "int", "required"):
+            out.append(f"cast({t} as bigint) as {name}")
+        elif kind == "money":
+            out.append(f"cast({t} as decimal(20,2)) as {name}")
+        elif kind == "time":
+            out.append(f"{_norm_time(t)} as {name}")
+        else:
+            out.append(f"{t} as {name}")
+    return (f"parsed_{entity} as (select d.file_name, d.line_no, {', '.join(out)}, d.first_staged_at "
+            f"from checked d join manifest m on m.file_name = d.file_name "
+            f"where m.status = 'accepted' and d.entity = '{entity}')")
+
+
+def _parse_sql(entity: str) -> str:
+    names = ", ".join(n for n, _ in _STAGED_COLUMNS[entity])
+    return f"with {_CHECKED},\n{_parsed(entity)}\nselect file_name, line_no, {names} from parsed_{entity}"
+
+
+PARSED_STAGED_SALES_SQL = _parse_sql("sales")
+PARSED_STAGED_CUSTOMERS_SQL = _parse_sql("customer")
+PARSED_STAGED_PRODUCTS_SQL = _parse_sql("product")
+
+LATE_SALES_SQL = f"""with {_CHECKED},
+{_parsed('sales')}
+select file_name, cast(date_trunc('month', transaction_time) as date) as month,
+       cast(count(*) as bigint) as late_rows, cast(sum(amount) as decimal(20,2)) as late_amount
+from parsed_sales
+where transaction_time < cast(date_trunc('month', first_staged_at) as timestamp)
+group by 1, 2"""

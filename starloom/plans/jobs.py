@@ -109,3 +109,72 @@ def build_store_product_month_fact(spark: SparkSession, source_dir: str) -> Data
 def run_warehouse_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """All twelve warehouse load steps, resumable; one row per step."""
     return run_warehouse_load(warehouse(spark, source_dir), LOAD_TS)
+
+
+# --------------------------------------------------------------------------- staged files
+def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/staged_lines.parquet")
+
+
+def _stage_wh(spark: SparkSession, source_dir: str) -> Warehouse:
+    return warehouse(spark, source_dir).child("staged")
+
+
+def staged_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged file manifest, written once and read back by every later step, so a
+    rerun reads no file twice."""
+    from starloom.sources.staged_lines import staged_file_manifest
+
+    wh = _stage_wh(spark, source_dir)
+    if not wh.exists("stg", "file_manifest"):
+        wh.replace("stg", "file_manifest", staged_file_manifest(_staged(spark, source_dir)))
+    return wh.read("stg", "file_manifest")
+
+
+def staged_file_manifest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every staged file once: entity, deliveries, line counts, accepted or rejected."""
+    return staged_manifest(spark, source_dir)
+
+
+def quarantine_staged_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every bad data line of the staged files with the reason it was rejected."""
+    from starloom.sources.staged_lines import quarantine_staged_lines
+
+    wh = _stage_wh(spark, source_dir)
+    if not wh.exists("quarantine", "staged_lines"):
+        wh.replace("quarantine", "staged_lines", quarantine_staged_lines(_staged(spark, source_dir)))
+    return wh.read("quarantine", "staged_lines")
+
+
+def parsed_staged(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
+    """Typed staging rows of the accepted files of one entity (with first_staged_at),
+    written to the staging layer; rejected files and their bad lines are quarantined."""
+    from starloom.sources.staged_lines import parse_staged
+
+    quarantine_staged_lines_job(spark, source_dir)
+    wh = _stage_wh(spark, source_dir)
+    name = f"{entity}_files"
+    if not wh.exists("stg", name):
+        rows = parse_staged(_staged(spark, source_dir), ENTITIES[entity], staged_manifest(spark, source_dir))
+        wh.replace("stg", name, rows)
+    return wh.read("stg", name)
+
+
+def _parse_job(entity: str):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return parsed_staged(spark, source_dir, entity).drop("first_staged_at")
+
+    job.__doc__ = f"Typed staging rows of the accepted staged {entity} files."
+    return job
+
+
+parse_staged_sales = _parse_job("sales")
+parse_staged_customers = _parse_job("customer")
+parse_staged_products = _parse_job("product")
+
+
+def late_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged sales that arrive after their month has closed, per file and month of sale."""
+    from starloom.plans.reports import late_sales
+
+    return late_sales(parsed_staged(spark, source_dir, "sales"))

@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.csvtext import field_error, parse_field, split_csv_fields, unquote_field
+from starloom.functions.csvtext import (
+    is_integer_text,
+    is_money_text,
+    parse_field,
+    parse_time_text,
+    split_csv_fields,
+    unquote_field,
+)
 from starloom.retail import ENTITIES, SOURCE_ENTITIES
 from starloom.specs import EntitySpec
 
@@ -34,27 +41,58 @@ def earliest_deliveries(staged: DataFrame) -> DataFrame:
     )
 
 
-def _unquoted(fields: Column, n: int) -> list[Column]:
-    return [unquote_field(F.get(fields, i)) for i in range(n)]
+def _unquoted(line: Column) -> Column:
+    """All fields of a record, unquoted, computed once per line."""
+    return F.transform(split_csv_fields(line), unquote_field)
 
 
-def line_error(spec: EntitySpec, fields: Column) -> Column:
-    """First failing check of one record: field count, then fields left to right."""
-    texts = _unquoted(fields, len(spec.columns))
-    errors = [field_error(t, c) for t, c in zip(texts, spec.columns)]
-    return F.when(F.size(fields) != F.lit(len(spec.columns)), F.lit("field_count")).otherwise(
-        F.coalesce(*errors)
-    )
+def _by_entity(specs, value_of, default) -> Column:
+    out = F.lit(default)
+    for spec in specs:
+        out = F.when(F.col("entity") == spec.name, F.lit(value_of(spec))).otherwise(out)
+    return out
+
+
+def _position_error(text: Column, i: int, specs) -> Column:
+    """Why the field at position ``i`` fails for its entity's column, or NULL."""
+
+    def meta(attr, default):
+        return _by_entity(
+            specs, lambda s: attr(s.columns[i]) if i < len(s.columns) else default, default
+        )
+
+    kind = meta(lambda c: c.kind, "none")
+    width = meta(lambda c: c.width or 0, 0)
+    is_id = meta(lambda c: c.name == "id", False)
+    required = meta(lambda c: not c.nullable and c.name != "id", False)
+    kinds = {c.kind for s in specs for c in s.columns[i:i + 1]}
+    bad = F.lit(None).cast("string")
+    if "int" in kinds:
+        bad = F.when((kind == "int") & ~is_integer_text(text), F.lit("bad_number")).otherwise(bad)
+    if "money" in kinds:
+        bad = F.when((kind == "money") & ~is_money_text(text), F.lit("bad_number")).otherwise(bad)
+    if "time" in kinds:
+        bad = F.when((kind == "time") & parse_time_text(text).isNull(), F.lit("bad_time")).otherwise(bad)
+    if "text" in kinds:
+        bad = F.when((kind == "text") & (F.length(text) > width), F.lit("too_long")).otherwise(bad)
+    missing = F.when(is_id, F.lit("missing_id")).when(required, F.lit("missing_required"))
+    return F.when(text.isNull(), missing).otherwise(bad)
 
 
 def checked_lines(staged: DataFrame, specs=SOURCE_ENTITIES) -> DataFrame:
-    """Data lines of earliest deliveries with ``reason`` (NULL for a good line)."""
+    """Data lines of earliest deliveries with ``reason`` (NULL for a good line): the
+    first failing check wins, the field count first, then fields left to right."""
     data = earliest_deliveries(staged).where(F.col("line_no") > 1)
-    fields = split_csv_fields("line")
-    reason = F.lit("unknown_entity")
-    for spec in specs:
-        reason = F.when(F.col("entity") == spec.name, line_error(spec, F.col("_fields"))).otherwise(reason)
-    return data.withColumn("_fields", fields).withColumn("reason", reason).drop("_fields")
+    width = max(len(s.columns) for s in specs)
+    fields = F.col("_fields")
+    errors = [_position_error(F.get(fields, i), i, specs) for i in range(width)]
+    n_cols = _by_entity(specs, lambda s: len(s.columns), -1)
+    reason = (
+        F.when(n_cols < 0, F.lit("unknown_entity"))
+        .when(F.size(fields) != n_cols, F.lit("field_count"))
+        .otherwise(F.coalesce(*errors))
+    )
+    return data.withColumn("_fields", _unquoted(F.col("line"))).withColumn("reason", reason).drop("_fields")
 
 
 def staged_file_manifest(staged: DataFrame) -> DataFrame:
@@ -99,10 +137,9 @@ def parse_staged(staged: DataFrame, spec: EntitySpec, manifest: DataFrame | None
     lines = earliest_deliveries(staged).where(
         (F.col("line_no") > 1) & (F.col("entity") == spec.name)
     ).join(accepted, "file_name", "left_semi")
-    fields = split_csv_fields("line")
-    texts = _unquoted(F.col("_fields"), len(spec.columns))
+    texts = [F.get(F.col("_fields"), i) for i in range(len(spec.columns))]
     typed = [parse_field(t, c.kind).alias(c.name) for t, c in zip(texts, spec.columns)]
-    return lines.withColumn("_fields", fields).select(
+    return lines.withColumn("_fields", _unquoted(F.col("line"))).select(
         "file_name", "line_no", *typed, "first_staged_at"
     )
 
