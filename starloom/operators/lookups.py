@@ -21,14 +21,15 @@ def _parent_side(parent_target: DataFrame, parent: Parent) -> DataFrame:
 
 
 def lookup_parent_key(
-    stg: DataFrame, parent_target: DataFrame, parent: Parent, how: str | None = None
+    stg: DataFrame, parent_target: DataFrame, parent: Parent, how: str | None = None,
+    strict: bool = True,
 ) -> DataFrame:
     """Add ``<parent>_key`` from every parent target row whose ``id`` equals the child's
     ``<parent>_id``, placed right after that column.
 
     ``how`` defaults from the parent's ``on_missing``: ``drop`` is an inner join (orphans
     and NULL references disappear), ``null`` and ``fail`` keep unmatched rows once with a
-    NULL key; ``fail`` then fails the job on such a row.
+    NULL key; ``fail`` then fails the job on such a row unless ``strict`` is False.
     """
     how = how or ("inner" if parent.on_missing == "drop" else "left")
     side = _parent_side(parent_target, parent)
@@ -38,7 +39,7 @@ def lookup_parent_key(
         cols.append(stg[c])
         if c == parent.fk:
             key = side[parent.key]
-            if parent.on_missing == "fail":
+            if parent.on_missing == "fail" and strict:
                 key = F.when(
                     key.isNull(),
                     F.raise_error(F.concat(
@@ -57,6 +58,7 @@ def lookup_dimension_keys(
 
     With ``how="full"`` the chain is the literal chain of full outer joins: every parent
     row that no child references adds one row whose only non-NULL column is its key.
+    ``how="left_nonstrict"`` keeps every child row, with a NULL key where nothing matches.
     """
     out = stg
     for p in spec.parents:
@@ -69,6 +71,8 @@ def lookup_dimension_keys(
                 if c == p.fk:
                     cols.append(side[p.key])
             out = joined.select(*cols)
+        elif how == "left_nonstrict":
+            out = lookup_parent_key(out, parent_targets[p.entity], p, "left", strict=False)
         else:
             out = lookup_parent_key(out, parent_targets[p.entity], p, how)
     return out

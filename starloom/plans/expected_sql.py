@@ -231,3 +231,173 @@ select file_name, cast(date_trunc('month', transaction_time) as date) as month,
 from parsed_sales
 where transaction_time < cast(date_trunc('month', first_staged_at) as timestamp)
 group by 1, 2"""
+
+
+# --------------------------------------------------------------------------- reports
+_TARGETS = _with(*_SALES_CHAIN)
+
+SALES_STAR_VIEW_SQL = _TARGETS + """
+select s.sales_key, s.id, s.transaction_time, s.quantity, s.amount, s.discount,
+       st.store_desc, r.region_desc, c.country_desc, p.product_desc, sc.subcategory_desc,
+       ca.category_desc, cu.customer_first_name, cu.customer_last_name
+from sales_t s
+left join store_t st on st.store_key = s.store_key
+left join region_t r on r.region_key = st.region_key
+left join country_t c on c.country_key = r.country_key
+left join product_t p on p.product_key = s.product_key
+left join subcategory_t sc on sc.subcategory_key = p.subcategory_key
+left join category_t ca on ca.category_key = sc.category_key
+left join customer_t cu on cu.customer_key = s.customer_key"""
+
+MONTHLY_SALES_BY_COUNTRY_SQL = _TARGETS + """
+select c.country_key, c.country_desc, cast(date_trunc('month', s.transaction_time) as date) as month,
+       cast(count(*) as bigint) as sales_rows, cast(sum(s.quantity) as bigint) as total_quantity,
+       cast(sum(s.amount) as decimal(20,2)) as total_amount
+from sales_t s
+join store_t st on st.store_key = s.store_key
+join region_t r on r.region_key = st.region_key
+join country_t c on c.country_key = r.country_key
+group by 1, 2, 3"""
+
+MONTHLY_SALES_BY_CATEGORY_SQL = _TARGETS + """
+select ca.category_key, ca.category_desc, cast(date_trunc('month', s.transaction_time) as date) as month,
+       cast(count(*) as bigint) as sales_rows, cast(sum(s.quantity) as bigint) as total_quantity,
+       cast(sum(s.amount) as decimal(20,2)) as total_amount
+from sales_t s
+join product_t p on p.product_key = s.product_key
+join subcategory_t sc on sc.subcategory_key = p.subcategory_key
+join category_t ca on ca.category_key = sc.category_key
+group by 1, 2, 3"""
+
+FACT_RECONCILIATION_SQL = _TARGETS + """,
+base as (select cast(date_trunc('month', transaction_time) as date) as month,
+                cast(sum(amount) as decimal(20,2)) as base_total
+         from sales_trxn where transaction_time is not null group by 1),
+detail as (select cast(date_trunc('month', transaction_time) as date) as month,
+                  cast(sum(amount) as decimal(20,2)) as detail_total
+           from sales_tmp where transaction_time is not null group by 1)
+select coalesce(b.month, d.month) as month, b.base_total, d.detail_total,
+       cast(d.detail_total - b.base_total as decimal(20,2)) as difference
+from base b full join detail d on d.month = b.month"""
+
+ROWS_DROPPED_BY_LOOKUPS_SQL = """
+with region_ok as (select id from region_lu where country_id in (select id from country_lu)),
+store_ok as (select id from store_lu where region_id in (select id from region_ok)),
+sub_ok as (select id from subcategory_lu where category_id in (select id from category_lu)),
+chk as (
+  select 'region' as entity, id, 'country_id' as parent_column, country_id as parent_value,
+         country_id in (select id from country_lu) as in_src, country_id in (select id from country_lu) as in_ok
+  from region_lu
+  union all
+  select 'store', id, 'region_id', region_id, region_id in (select id from region_lu),
+         region_id in (select id from region_ok) from store_lu
+  union all
+  select 'subcategory', id, 'category_id', category_id, category_id in (select id from category_lu),
+         category_id in (select id from category_lu) from subcategory_lu
+  union all
+  select 'product', id, 'subcategory_id', subcategory_id, subcategory_id in (select id from subcategory_lu),
+         subcategory_id in (select id from sub_ok) from product_lu)
+select entity, id, parent_column, parent_value,
+       case when parent_value is null then 'null_reference'
+            when not in_src then 'unknown_parent' else 'parent_dropped' end as cause
+from chk where parent_value is null or not in_ok"""
+
+_SOURCES = (("country", "country_lu"), ("region", "region_lu"), ("store", "store_lu"),
+            ("category", "category_lu"), ("subcategory", "subcategory_lu"), ("product", "product_lu"),
+            ("customer", "customer_lu"), ("sales", "sales_trxn"))
+
+AUDIT_PRIMARY_KEYS_SQL = "\nunion all\n".join(
+    f"select '{e}' as table_name, id as key_value, cast(count(*) as bigint) as row_count from {t} "
+    f"group by id having id is null or count(*) > 1"
+    for e, t in _SOURCES
+)
+
+_FKS = (("region", "region_lu", "country_id", "country_lu"), ("store", "store_lu", "region_id", "region_lu"),
+        ("subcategory", "subcategory_lu", "category_id", "category_lu"),
+        ("product", "product_lu", "subcategory_id", "subcategory_lu"),
+        ("sales", "sales_trxn", "store_id", "store_lu"), ("sales", "sales_trxn", "product_id", "product_lu"),
+        ("sales", "sales_trxn", "customer_id", "customer_lu"))
+
+AUDIT_FOREIGN_KEYS_SQL = "\nunion all\n".join(
+    f"select '{c}' as child_table, '{fk}' as fk_column, id as child_id, {fk} as missing_value from {ct} "
+    f"where {fk} is not null and {fk} not in (select id from {pt} where id is not null)"
+    for c, ct, fk, pt in _FKS
+)
+
+LOOKUP_SALES_KEYS_FULL_SQL = _with(*_SALES_CHAIN[:7]) + """
+select s.id, s.store_id, st.store_key, s.product_id, p.product_key, s.customer_id, c.customer_key,
+       s.transaction_time, s.quantity, s.amount, s.discount
+from sales_trxn s
+full join store_t st on st.id = s.store_id
+full join product_t p on p.id = s.product_id
+full join customer_t c on c.id = s.customer_id"""
+
+ADD_MISSING_SALES_ROWS_SQL = f"""with {_CHECKED},
+{_parsed('sales')}, {",".join(_SALES_CHAIN[:8])},
+cand as (select d.id, d.store_id, st.store_key, d.product_id, p.product_key, d.customer_id, c.customer_key,
+                d.transaction_time, d.quantity, d.amount, d.discount
+         from parsed_sales d
+         left join store_t st on st.id = d.store_id
+         left join product_t p on p.id = d.product_id
+         left join customer_t c on c.id = d.customer_id)
+select * from sales_tmp
+union all
+select * from cand where id not in (select id from sales_tmp)"""
+
+ADD_MISSING_CUSTOMER_ROWS_SQL = f"""with {_CHECKED},
+{_parsed('customer')}
+select * from customer_lu
+union all
+select id, customer_first_name, customer_middle_name, customer_last_name, customer_address
+from parsed_customer where id not in (select id from customer_lu)"""
+
+
+def _csv_time(t: str) -> str:
+    return (f"strftime({t}, '%Y-%m-%d %H:%M:%S') || case when epoch_us({t}) % 1000000 <> 0 then "
+            f"'.' || lpad(cast(epoch_us({t}) % 1000000 as varchar), 6, '0') else '' end")
+
+
+def _csv_text(t: str) -> str:
+    return (f"case when regexp_matches({t}, '[,\"\\r\\n]') then '\"' || replace({t}, '\"', '\"\"') || '\"' "
+            f"else {t} end")
+
+
+EXPORT_SALES_CSV_SQL = f"""
+select 'ID,STORE_ID,PRODUCT_ID,CUSTOMER_ID,TRANSACTION_TIME,QUANTITY,AMOUNT,DISCOUNT' as line
+union all
+select concat_ws(',', coalesce(cast(id as varchar), ''), coalesce(cast(store_id as varchar), ''),
+                 coalesce(cast(product_id as varchar), ''), coalesce(cast(customer_id as varchar), ''),
+                 coalesce({_csv_time('transaction_time')}, ''), coalesce(cast(quantity as varchar), ''),
+                 coalesce(cast(amount as varchar), ''), coalesce(cast(discount as varchar), ''))
+from sales_trxn"""
+
+EXPORT_PRODUCT_CSV_SQL = f"""
+select 'ID,SUBCATEGORY_ID,PRODUCT_DESC' as line
+union all
+select concat_ws(',', coalesce(cast(id as varchar), ''), coalesce(cast(subcategory_id as varchar), ''),
+                 coalesce({_csv_text('product_desc')}, ''))
+from product_lu"""
+
+_COUNTS = "\nunion all\n".join(
+    f"select '{e}' as table_name, cast(count(*) as bigint) as row_count from {t}" for e, t in _SOURCES
+)
+CLONE_WAREHOUSE_SNAPSHOT_SQL = _COUNTS
+SEED_SOURCE_DATABASE_SQL = _COUNTS
+EXPORT_SOURCE_TABLES_SQL = "\nunion all\n".join(
+    f"select '{e}' as table_name, '{e}_data.csv' as file_name, cast(count(*) as bigint) as row_count from {t}"
+    for e, t in _SOURCES
+)
+
+# Empty text comes back NULL from a CSV round trip; every other row survives.
+_TEXT_COLUMNS = {
+    "country": ["country_desc"], "region": ["region_desc"], "store": ["store_desc"],
+    "category": ["category_desc"], "subcategory": ["subcategory_desc"], "product": ["product_desc"],
+    "customer": ["customer_first_name", "customer_middle_name", "customer_last_name", "customer_address"],
+    "sales": [],
+}
+EXPORT_LOAD_ROUNDTRIP_SQL = "\nunion all\n".join(
+    f"select '{e}' as table_name, cast(count(*) as bigint) as rows_out, cast(count(*) as bigint) as rows_in, "
+    f"cast(count(*) filter (where {' or '.join(c + ' = ' + repr('') for c in _TEXT_COLUMNS[e]) or 'false'}) "
+    f"as bigint) as changed_rows from {t}"
+    for e, t in _SOURCES
+)

@@ -13,6 +13,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.plans.warehouse_load import ensure_loaded, run_warehouse_load
 from starloom.retail import ENTITIES
@@ -178,3 +179,316 @@ def late_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     from starloom.plans.reports import late_sales
 
     return late_sales(parsed_staged(spark, source_dir, "sales"))
+
+
+# --------------------------------------------------------------------------- incremental
+_PARENTS = {
+    "country": (), "region": ("country",), "store": ("region",), "category": (),
+    "subcategory": ("category",), "product": ("subcategory",), "customer": (),
+    "sales": ("store", "product", "customer"),
+}
+
+
+def accepted_files(spark: SparkSession, source_dir: str, entity: str) -> list[tuple[str, object]]:
+    """``(file_name, first_staged_at)`` of the accepted staged files of one entity."""
+    m = staged_manifest(spark, source_dir)
+    rows = m.where((m.status == "accepted") & (m.entity == entity)).select(
+        "file_name", "first_staged_at"
+    ).collect()
+    return [(r[0], r[1]) for r in rows]
+
+
+def incremental_warehouse(spark: SparkSession, source_dir: str, entity: str) -> Warehouse:
+    """The incremental warehouse with ``entity`` (and the parents it looks up) merged with
+    every accepted staged file."""
+    from starloom.plans.incremental import apply_staged_files, init_target
+
+    base = warehouse(spark, source_dir)
+    inc = base.child("incremental")
+    for parent in _PARENTS[entity]:
+        incremental_warehouse(spark, source_dir, parent)
+    ensure_loaded(base, LOAD_TS, entity)
+    init_target(base, inc, entity)
+    apply_staged_files(
+        inc, ENTITIES[entity], parsed_staged(spark, source_dir, entity),
+        accepted_files(spark, source_dir, entity),
+    )
+    return inc
+
+
+def _incremental_job(entity: str):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        inc = incremental_warehouse(spark, source_dir, entity)
+        return inc.read("tgt", entity).select(*ENTITIES[entity].target_columns)
+
+    job.__doc__ = f"The {entity} target after merging every accepted staged {entity} file."
+    return job
+
+
+incremental_load_country = _incremental_job("country")
+incremental_load_region = _incremental_job("region")
+incremental_load_store = _incremental_job("store")
+incremental_load_category = _incremental_job("category")
+incremental_load_subcategory = _incremental_job("subcategory")
+incremental_load_product = _incremental_job("product")
+incremental_load_customer = _incremental_job("customer")
+incremental_load_sales = _incremental_job("sales")
+
+
+def incremental_load_country_reassign(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country files merged with keys from a sequence restarting at one per load."""
+    from starloom.plans.incremental import apply_staged_files, init_target
+
+    base = warehouse(spark, source_dir)
+    ensure_loaded(base, LOAD_TS, "country")
+    inc = base.child("incremental")
+    init_target(base, inc, "country", "country_reassign")
+    out = apply_staged_files(
+        inc, ENTITIES["country"], parsed_staged(spark, source_dir, "country"),
+        accepted_files(spark, source_dir, "country"), table="country_reassign",
+        key_policy="reassign",
+    )
+    return out.select(*ENTITIES["country"].target_columns)
+
+
+def dimension_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per accepted staged file: applied or skipped, rows inserted, updated and dropped."""
+    from starloom.plans.incremental import INCREMENTAL_ORDER, change_report
+
+    out = None
+    for entity in INCREMENTAL_ORDER:
+        inc = incremental_warehouse(spark, source_dir, entity)
+        part = change_report(inc, entity)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def refresh_store_product_month_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The store-product-month fact rebuilt over the sales target after all staged files."""
+    from starloom.operators.facts import monthly_store_product_sales
+
+    inc = incremental_warehouse(spark, source_dir, "sales")
+    fact = monthly_store_product_sales(inc.read("tgt", "sales"), REFRESH_TS)
+    return inc.replace("fact", "store_product_month_fact", fact)
+
+
+def restate_monthly_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months whose totals change once the staged files are merged, old and new; the new
+    totals replace the monthly base fact."""
+    from starloom.operators.facts import compare_monthly_totals, monthly_sales
+
+    base = warehouse(spark, source_dir)
+    ensure_loaded(base, LOAD_TS, "monthly_sales_fact")
+    inc = incremental_warehouse(spark, source_dir, "sales")
+    old = base.read("fact", "monthly_sales_fact")
+    new = inc.replace("fact", "monthly_sales_fact", monthly_sales(inc.read("tgt", "sales")))
+    changed = compare_monthly_totals(old, new)
+    return inc.replace("report", "restated_months", changed)
+
+
+def incremental_load_location_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location rows for the sales the staged files inserted or corrected, merged into the
+    location hierarchy target; matched rows get fresh keys and keep their ids."""
+    from starloom.plans.incremental import init_target
+    from starloom.plans.locations import merge_new_locations
+
+    base = warehouse(spark, source_dir)
+    ensure_loaded(base, LOAD_TS, "location_hierarchy")
+    inc = incremental_warehouse(spark, source_dir, "sales")
+    init_target(base, inc, "location_hierarchy")
+    out = merge_new_locations(base, inc)
+    return out.select(*ENTITIES["location_hierarchy"].target_columns)
+
+
+# --------------------------------------------------------------------------- warehouse reports
+def _source_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    from starloom.retail import SOURCE_ENTITIES
+
+    wh = warehouse(spark, source_dir)
+    return {e.name: wh.source(e) for e in SOURCE_ENTITIES}
+
+
+def _loaded_targets(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    from starloom.retail import SOURCE_ENTITIES
+
+    wh = warehouse(spark, source_dir)
+    run_warehouse_load(wh, LOAD_TS)
+    return {e.name: wh.read("tgt", e.name) for e in SOURCE_ENTITIES}
+
+
+def sales_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every loaded sale with its store, region, country, product, subcategory, category
+    and customer descriptions."""
+    from starloom.plans import reports
+
+    return reports.sales_star_view(_loaded_targets(spark, source_dir))
+
+
+def monthly_sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded sales per country and calendar month."""
+    from starloom.plans import reports
+
+    return reports.monthly_sales_by_country(_loaded_targets(spark, source_dir))
+
+
+def monthly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded sales per product category and calendar month."""
+    from starloom.plans import reports
+
+    return reports.monthly_sales_by_category(_loaded_targets(spark, source_dir))
+
+
+def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly base fact against the store-product-month fact, month by month."""
+    from starloom.operators.facts import reconcile_facts
+
+    wh = warehouse(spark, source_dir)
+    run_warehouse_load(wh, LOAD_TS)
+    return reconcile_facts(wh.read("fact", "monthly_sales_fact"), wh.read("fact", "store_product_month_fact"))
+
+
+def rows_dropped_by_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source rows the rebuild loads drop silently for an unresolved parent, with the cause."""
+    from starloom.plans import reports
+
+    return reports.rows_dropped_by_lookups(_source_tables(spark, source_dir))
+
+
+def audit_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL and repeated ids in every source table, with their row counts."""
+    from starloom.operators.audits import check_primary_key
+
+    out = None
+    for name, df in _source_tables(spark, source_dir).items():
+        part = check_primary_key(df.select("id"), ["id"]).select(
+            F.lit(name).alias("table_name"), F.col("id").alias("key_value"), "row_count"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def audit_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source rows whose declared reference names a parent id that does not exist."""
+    from starloom.operators.audits import check_foreign_key
+    from starloom.retail import FOREIGN_KEYS
+
+    tables = _source_tables(spark, source_dir)
+    out = None
+    for child, fk, parent in FOREIGN_KEYS:
+        part = check_foreign_key(tables[child].select("id", fk), tables[parent], fk).select(
+            F.lit(child).alias("child_table"), F.lit(fk).alias("fk_column"),
+            F.col("id").alias("child_id"), F.col(fk).alias("missing_value"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def lookup_sales_keys_full(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales keys resolved with chained full outer lookups; unreferenced store, product and
+    customer target rows add rows of their own."""
+    from starloom.operators.lookups import lookup_dimension_keys
+    from starloom.retail import SALES
+
+    wh = warehouse(spark, source_dir)
+    ensure_loaded(wh, LOAD_TS, "customer")
+    parents = {e: wh.read("tgt", e) for e in ("store", "product", "customer")}
+    return lookup_dimension_keys(wh.source(SALES), SALES, parents, how="full")
+
+
+def _keyed_staged_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starloom.operators.lookups import lookup_dimension_keys
+    from starloom.retail import SALES
+
+    wh = warehouse(spark, source_dir)
+    ensure_loaded(wh, LOAD_TS, "customer")
+    parents = {e: wh.read("tgt", e) for e in ("store", "product", "customer")}
+    rows = parsed_staged(spark, source_dir, "sales").select(*SALES.column_names)
+    return lookup_dimension_keys(rows, SALES, parents, how="left_nonstrict")
+
+
+def add_missing_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The temporary sales table plus the staged sales whose id it does not hold (NOT IN)."""
+    from starloom.operators.lookups import add_missing_rows
+
+    wh = warehouse(spark, source_dir)
+    ensure_loaded(wh, LOAD_TS, "sales")
+    out = add_missing_rows(_keyed_staged_sales(spark, source_dir), wh.read("tmp", "sales"))
+    return wh.replace("tmp", "sales_extended", out)
+
+
+def add_missing_customer_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The temporary customer table plus the staged customers whose id it does not hold."""
+    from starloom.operators.lookups import add_missing_rows
+    from starloom.retail import CUSTOMER
+
+    wh = warehouse(spark, source_dir)
+    ensure_loaded(wh, LOAD_TS, "customer")
+    cand = parsed_staged(spark, source_dir, "customer").select(*CUSTOMER.column_names)
+    out = add_missing_rows(cand, wh.read("tmp", "customer"))
+    return wh.replace("tmp", "customer_extended", out)
+
+
+# --------------------------------------------------------------------------- files and copies
+def export_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every source table as a CSV data set with an upper-case header; one manifest row each."""
+    from starloom.retail import SOURCE_ENTITIES
+    from starloom.sources.csv_export import export_database
+
+    wh = warehouse(spark, source_dir)
+    out_dir = f"{wh.root}/export/run-{uuid.uuid4().hex[:8]}"
+    manifest = export_database(_source_tables(spark, source_dir), SOURCE_ENTITIES, out_dir)
+    return wh.replace("report", "export_manifest", manifest)
+
+
+def export_sales_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exported sales file as text lines, header first."""
+    from starloom.retail import SALES
+    from starloom.sources.csv_export import csv_text
+
+    return csv_text(_source_tables(spark, source_dir)["sales"], SALES)
+
+
+def export_product_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exported product file as text lines, names quoted where needed."""
+    from starloom.retail import PRODUCT
+    from starloom.sources.csv_export import csv_text
+
+    return csv_text(_source_tables(spark, source_dir)["product"], PRODUCT)
+
+
+def stage_export_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every source table exported and landed in the stage as gzip CSV files."""
+    from starloom.retail import SOURCE_ENTITIES
+    from starloom.sources.csv_export import export_database
+    from starloom.sources.stage import stage_files
+
+    wh = warehouse(spark, source_dir)
+    run = f"run-{uuid.uuid4().hex[:8]}"
+    export_database(_source_tables(spark, source_dir), SOURCE_ENTITIES, f"{wh.root}/export/{run}")
+    manifest = stage_files(spark, f"{wh.root}/export/{run}", f"{wh.root}/stage/{run}", SOURCE_ENTITIES)
+    return wh.replace("report", "stage_manifest", manifest)
+
+
+def clone_warehouse_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An independent copy of every source table, replacing the earlier snapshot."""
+    from starloom.sources.snapshot import clone_tables
+
+    wh = warehouse(spark, source_dir)
+    return clone_tables(wh, _source_tables(spark, source_dir), "snapshot")
+
+
+def export_load_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each source table exported to CSV and loaded back by position; rows that changed."""
+    from starloom.plans.roundtrip import roundtrip
+
+    wh = warehouse(spark, source_dir)
+    return roundtrip(wh, _source_tables(spark, source_dir), f"run-{uuid.uuid4().hex[:8]}")
+
+
+def seed_source_database(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight source tables created with their declared columns and every row inserted."""
+    from starloom.retail import SOURCE_ENTITIES
+    from starloom.sources.snapshot import seed_source_database as seed
+
+    wh = warehouse(spark, source_dir).child("seeded")
+    return seed(wh, _source_tables(spark, source_dir), SOURCE_ENTITIES)

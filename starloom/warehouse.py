@@ -89,22 +89,28 @@ class Warehouse:
             raise FileNotFoundError(f"no table {layer}/{name} under {self.root}")
         return self.spark.read.parquet(path)
 
-    def replace(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version of a table and return the committed table.
-
-        The write goes to a new version folder, so ``df`` may read the table it replaces;
-        if the write fails, the previous version stays current.
-        """
-        d = self.table_dir(layer, name)
-        existing = self._Path(d)
+    def next_version(self, layer: str, name: str) -> int:
+        """The number the next write of a table will take (failed writes included)."""
+        existing = self._Path(self.table_dir(layer, name))
         taken = []
         if self._fs.exists(existing):
             for st in self._fs.listStatus(existing):
                 m = _VERSION.match(st.getPath().getName())
                 if m:
                     taken.append(int(m.group(1)))
-        nxt = (max(taken) + 1) if taken else 1
-        path = f"{d}/v{nxt:06d}"
+        return (max(taken) + 1) if taken else 1
+
+    def committed(self, layer: str, name: str, version: int) -> bool:
+        return version in self._versions(layer, name)
+
+    def replace(self, layer: str, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``df`` as the next version of a table and return the committed table.
+
+        The write goes to a new version folder, so ``df`` may read the table it replaces;
+        if the write fails, the previous version stays current.
+        """
+        nxt = version or self.next_version(layer, name)
+        path = f"{self.table_dir(layer, name)}/v{nxt:06d}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
