@@ -80,9 +80,10 @@ def apply_staged_files(
     )
     resolved = resolve_file_rows(wh, spec, rows)
     version = wh.next_version("tgt", table)
+    stage_version = wh.next_version("tmp", f"{table}_files")
     stage = wh.replace("tmp", f"{table}_files", resolved.select(
         "file_name", SEQ, TS, *spec.tmp_columns, "_dropped", "_unresolved"
-    ))
+    ), version=stage_version)
     failed = [r[0] for r in stage.where("_unresolved").select(SEQ).distinct().collect()]
     merge_rows = stage.where(~F.col("_dropped"))
     result = merge_files(wh.read("tgt", table), merge_rows, spec, key_policy=key_policy, skipped=failed)
@@ -101,11 +102,17 @@ def apply_staged_files(
     )
     wh.replace("report", f"{table}_v{version:06d}", report)
     wh.record(f"batches_{table}", f"v{version:06d}", {
-        "version": version, "files": [f[0] for f in pending],
+        "version": version, "files": [f[0] for f in pending], "stage_version": stage_version,
     })
     return wh.replace("tgt", table, result.target, version=version)
 
 
+def committed_batches(wh: Warehouse, table: str) -> list[dict]:
+    """Ledger entries of the committed batches of ``table``, oldest first."""
+    out = [e for e in wh.entries(f"batches_{table}").values() if wh.committed("tgt", table, e["version"])]
+    return sorted(out, key=lambda e: e["version"])
+
+
 def change_report(wh: Warehouse, table: str) -> DataFrame:
     """Per-file outcome of every committed batch of ``table``."""
     parts = []

@@ -94,9 +94,15 @@ def derive_location_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def build_monthly_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Total sales amount per calendar month, from a snapshot of the source sales."""
+    """Total sales amount per calendar month, from a snapshot of the source sales.
+
+    It needs no target, so it runs on its own unless the warehouse load already built it.
+    """
+    from starloom.plans.warehouse_load import build_monthly_sales_fact as build
+
     wh = warehouse(spark, source_dir)
-    ensure_loaded(wh, LOAD_TS, "monthly_sales_fact")
+    if not wh.exists("fact", "monthly_sales_fact"):
+        build(wh)
     return wh.read("fact", "monthly_sales_fact")
 
 

@@ -103,6 +103,16 @@ class Warehouse:
     def committed(self, layer: str, name: str, version: int) -> bool:
         return version in self._versions(layer, name)
 
+    def read_version(self, layer: str, name: str, version: int) -> DataFrame:
+        """A committed earlier version of a table (versions are kept)."""
+        if not self.committed(layer, name, version):
+            raise FileNotFoundError(f"no committed version {version} of {layer}/{name}")
+        return self.spark.read.parquet(f"{self.table_dir(layer, name)}/v{version:06d}")
+
+    def current_version(self, layer: str, name: str) -> int | None:
+        versions = self._versions(layer, name)
+        return versions[-1] if versions else None
+
     def replace(self, layer: str, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as the next version of a table and return the committed table.
 
