@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One RFC 4180 field per match: a quoted field (with doubled inner quotes) or an unquoted run
-# without commas, each preceded by the start of the record or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# without commas, each preceded by a comma. The record is matched with a comma put in front,
+# so every match is at least one character long and an empty first field is kept.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 # Integers: optional minus and digits. Money: optional minus, 1 to 18 integer digits, and
 # optionally a dot with 1 or 2 decimals. Times: y-M-d H:m:s with one- or two-digit fields,
@@ -70,7 +71,7 @@ def csv_line(columns) -> Column:
 # --------------------------------------------------------------------------- parsing
 def split_csv_fields(line: Column | str) -> Column:
     """The raw fields of one RFC 4180 record, quotes still on, as ``array<string>``."""
-    return F.regexp_extract_all(_c(line), F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _c(line)), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote_field(raw: Column) -> Column:

@@ -177,7 +177,7 @@ files as (select file_name, min(staged_at) as first_staged_at, count(distinct st
 cur as (select l.*, f.first_staged_at, f.deliveries,
                regexp_extract(l.file_name, '^(.*)_data[.]csv/', 1) as entity
         from lines l join files f on f.file_name = l.file_name and l.staged_at = f.first_staged_at),
-data as (select *, list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+data as (select *, list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
                     lambda x: case when x = '' then null
                               when length(x) >= 2 and starts_with(x, '"') and ends_with(x, '"')
                               then replace(x[2:length(x) - 1], '""', '"') else x end) as fl
