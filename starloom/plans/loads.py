@@ -29,7 +29,7 @@ def export_and_stage(wh: Warehouse, spec: EntitySpec, df: DataFrame, tag: str) -
     stage_dir = f"{wh.root}/stage/{tag}/{spec.file_name}"
     if not wh._exists(f"{stage_dir}/_SUCCESS"):
         if not wh._exists(f"{export_dir}/_SUCCESS"):
-            export_csv(df, spec, export_dir)
+            export_csv(df, spec, export_dir, count=False)
         stage_data_set(wh.spark, export_dir, stage_dir, spec.header)
     return stage_dir
 

@@ -64,11 +64,13 @@ def count_csv_records(spark: SparkSession, path: str, spec: EntitySpec) -> int:
     )
 
 
-def export_csv(df: DataFrame, spec: EntitySpec, path: str, compression: str | None = None) -> int:
+def export_csv(
+    df: DataFrame, spec: EntitySpec, path: str, compression: str | None = None, count: bool = True
+) -> int | None:
     """Write ``df`` as the CSV data set of ``spec`` at ``path``; returns the data lines
-    written, counted back from the files."""
+    written, counted back from the files (``count=False`` skips that read)."""
     write_lines_with_header(csv_lines(df, spec), spec.header, path, compression)
-    return count_csv_records(df.sparkSession, path, spec)
+    return count_csv_records(df.sparkSession, path, spec) if count else None
 
 
 def export_database(tables: dict[str, DataFrame], specs, out_dir: str) -> DataFrame:
