@@ -95,6 +95,14 @@ def assign_surrogate_keys(
     else:
         bucket = F.lit(0)
     bucketed = tagged.withColumn(_BUCKET, bucket)
+    first = start if isinstance(start, Column) else F.lit(start)
+    w = Window.partitionBy(_BUCKET, *groups).orderBy(
+        *[F.col(c).asc_nulls_first() for c in order_by], F.col(_TIE)
+    )
+    numbered = bucketed.withColumn(_RN, F.row_number().over(w))
+    if buckets <= 1:
+        # One bucket: every group starts at offset zero, no counts needed.
+        return numbered.select((F.col(_RN).cast("bigint") - 1 + first).alias(key), *df.columns)
 
     counts = bucketed.groupBy(_BUCKET, *groups).agg(F.count(F.lit(1)).alias(_COUNT))
     before = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -104,14 +112,9 @@ def assign_surrogate_keys(
         *[F.col(g).alias(renamed[g]) for g in groups],
         F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET),
     )
-    w = Window.partitionBy(_BUCKET, *groups).orderBy(
-        *[F.col(c).asc_nulls_first() for c in order_by], F.col(_TIE)
-    )
-    numbered = bucketed.withColumn(_RN, F.row_number().over(w))
     cond = [F.col(_BUCKET) == F.col("_key_stat_bucket")] + [
         F.col(g).eqNullSafe(F.col(renamed[g])) for g in groups
     ]
     joined = numbered.join(F.broadcast(offsets), cond, "inner")
-    first = start if isinstance(start, Column) else F.lit(start)
     number = (F.col(_RN) + F.col(_OFFSET) - 1).cast("bigint") + first
     return joined.select(number.alias(key), *df.columns)

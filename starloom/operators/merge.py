@@ -129,9 +129,12 @@ def merge_files(
         applied = applied.withColumn(_NUM, F.lit(None).cast("bigint"))
     else:
         raise ValueError(f"unknown key policy {key_policy!r}")
+    # The tagged file rows are read by the key numbering, the updates and the report, so
+    # they are checkpointed once (to spark.checkpoint.dir) instead of being recomputed.
     tagged = (
         applied.join(first, "id", "left").join(tcount, "id", "left")
         .withColumn("_is_insert", F.col(_TCNT).isNull() & (F.col(SEQ) == F.col(_FIRST)))
+        .checkpoint()
     )
     inserts = tagged.where("_is_insert")
     updates = tagged.where(~F.col("_is_insert"))
