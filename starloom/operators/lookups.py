@@ -20,6 +20,15 @@ def _parent_side(parent_target: DataFrame, parent: Parent) -> DataFrame:
     )
 
 
+def _with_key(stg: DataFrame, parent: Parent, key) -> list:
+    cols = []
+    for c in stg.columns:
+        cols.append(F.col(c))
+        if c == parent.fk:
+            cols.append(key.alias(parent.key))
+    return cols
+
+
 def lookup_parent_key(
     stg: DataFrame, parent_target: DataFrame, parent: Parent, how: str | None = None,
     strict: bool = True,
@@ -30,25 +39,50 @@ def lookup_parent_key(
     ``how`` defaults from the parent's ``on_missing``: ``drop`` is an inner join (orphans
     and NULL references disappear), ``null`` and ``fail`` keep unmatched rows once with a
     NULL key; ``fail`` then fails the job on such a row unless ``strict`` is False.
+
+    Rows with a NULL reference never match, so a keep-unmatched lookup passes them around
+    the join: a fifth of all sales without a customer would otherwise hash into one task.
     """
     how = how or ("inner" if parent.on_missing == "drop" else "left")
     side = _parent_side(parent_target, parent)
-    joined = stg.join(side, stg[parent.fk] == side["_parent_id"], how)
-    cols = []
-    for c in stg.columns:
-        cols.append(stg[c])
-        if c == parent.fk:
-            key = side[parent.key]
-            if parent.on_missing == "fail" and strict:
-                key = F.when(
-                    key.isNull(),
-                    F.raise_error(F.concat(
-                        F.lit(f"unresolved {parent.fk}: "),
-                        F.coalesce(stg[parent.fk].cast("string"), F.lit("NULL")),
-                    )),
-                ).otherwise(key)
-            cols.append(key.alias(parent.key))
-    return joined.select(*cols)
+    fk = F.col(parent.fk)
+    key = F.col(parent.key)
+    if parent.on_missing == "fail" and strict:
+        key = F.when(
+            key.isNull(),
+            F.raise_error(F.concat(
+                F.lit(f"unresolved {parent.fk}: "), F.coalesce(fk.cast("string"), F.lit("NULL")),
+            )),
+        ).otherwise(key)
+    referenced = stg.where(fk.isNotNull()) if how == "left" else stg
+    joined = referenced.join(side, referenced[parent.fk] == side["_parent_id"], how)
+    out = joined.select(*_with_key(stg, parent, key))
+    if how == "left":
+        null_key = F.lit(None).cast("bigint")
+        if parent.on_missing == "fail" and strict:
+            null_key = F.raise_error(F.lit(f"unresolved {parent.fk}: NULL")).cast("bigint")
+        unreferenced = stg.where(fk.isNull()).select(*_with_key(stg, parent, null_key))
+        out = out.unionByName(unreferenced)
+    return out
+
+
+def full_parent_key(stg: DataFrame, parent_target: DataFrame, parent: Parent) -> DataFrame:
+    """The full outer lookup: every child row with every matching parent key (NULL when
+    none), plus one row per parent target row no child references, holding only its key.
+
+    Built as a left lookup and an anti join of the parent against the child's distinct
+    references, which equals the full outer join and, unlike it, lets adaptive execution
+    split a hot reference or broadcast a small parent.
+    """
+    matched = lookup_parent_key(stg, parent_target, parent, how="left", strict=False)
+    refs = stg.where(F.col(parent.fk).isNotNull()).select(F.col(parent.fk).alias("_ref")).distinct()
+    side = _parent_side(parent_target, parent)
+    orphans = side.join(refs, side["_parent_id"] == refs["_ref"], "left_anti")
+    extra = orphans.select(
+        *[(F.col(parent.key) if c == parent.key else F.lit(None).cast(matched.schema[c].dataType)).alias(c)
+          for c in matched.columns]
+    )
+    return matched.unionByName(extra)
 
 
 def lookup_dimension_keys(
@@ -56,21 +90,14 @@ def lookup_dimension_keys(
 ) -> DataFrame:
     """Resolve every parent of ``spec`` in turn (chained lookups).
 
-    With ``how="full"`` the chain is the literal chain of full outer joins: every parent
+    With ``how="full"`` the chain is the literal chain of full outer lookups: every parent
     row that no child references adds one row whose only non-NULL column is its key.
     ``how="left_nonstrict"`` keeps every child row, with a NULL key where nothing matches.
     """
     out = stg
     for p in spec.parents:
         if how == "full":
-            side = _parent_side(parent_targets[p.entity], p)
-            joined = out.join(side, out[p.fk] == side["_parent_id"], "full")
-            cols = []
-            for c in out.columns:
-                cols.append(out[c])
-                if c == p.fk:
-                    cols.append(side[p.key])
-            out = joined.select(*cols)
+            out = full_parent_key(out, parent_targets[p.entity], p)
         elif how == "left_nonstrict":
             out = lookup_parent_key(out, parent_targets[p.entity], p, "left", strict=False)
         else:
