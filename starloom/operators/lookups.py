@@ -20,13 +20,7 @@ def _parent_side(parent_target: DataFrame, parent: Parent) -> DataFrame:
     )
 
 
-def _with_key(stg: DataFrame, parent: Parent, key) -> list:
-    cols = []
-    for c in stg.columns:
-        cols.append(F.col(c))
-        if c == parent.fk:
-            cols.append(key.alias(parent.key))
-    return cols
+NULL_SPREAD = 64
 
 
 def lookup_parent_key(
@@ -40,12 +34,22 @@ def lookup_parent_key(
     and NULL references disappear), ``null`` and ``fail`` keep unmatched rows once with a
     NULL key; ``fail`` then fails the job on such a row unless ``strict`` is False.
 
-    Rows with a NULL reference never match, so a keep-unmatched lookup passes them around
-    the join: a fifth of all sales without a customer would otherwise hash into one task.
+    A NULL reference never matches, yet a shuffled outer join would hash every such row
+    into one task (a fifth of all sales have no customer). The join therefore also keys on
+    the reference again, replaced for a NULL reference by one of ``NULL_SPREAD`` spread
+    values taken from a hash of the row.
     """
     how = how or ("inner" if parent.on_missing == "drop" else "left")
     side = _parent_side(parent_target, parent)
     fk = F.col(parent.fk)
+    spread = F.coalesce(fk, -1 - F.pmod(F.xxhash64(*[F.col(c) for c in stg.columns]), F.lit(NULL_SPREAD)))
+    child = stg.withColumn("_child_spread", spread) if how != "inner" else stg
+    cond = child[parent.fk] == side["_parent_id"]
+    if how != "inner":
+        # A second key equal to the reference where there is one, and a spread value where
+        # it is NULL, so both keys hash NULL references over NULL_SPREAD partitions.
+        cond = cond & (child["_child_spread"] == side["_parent_id"])
+    joined = child.join(side, cond, how)
     key = F.col(parent.key)
     if parent.on_missing == "fail" and strict:
         key = F.when(
@@ -54,28 +58,28 @@ def lookup_parent_key(
                 F.lit(f"unresolved {parent.fk}: "), F.coalesce(fk.cast("string"), F.lit("NULL")),
             )),
         ).otherwise(key)
-    referenced = stg.where(fk.isNotNull()) if how == "left" else stg
-    joined = referenced.join(side, referenced[parent.fk] == side["_parent_id"], how)
-    out = joined.select(*_with_key(stg, parent, key))
-    if how == "left":
-        null_key = F.lit(None).cast("bigint")
-        if parent.on_missing == "fail" and strict:
-            null_key = F.raise_error(F.lit(f"unresolved {parent.fk}: NULL")).cast("bigint")
-        unreferenced = stg.where(fk.isNull()).select(*_with_key(stg, parent, null_key))
-        out = out.unionByName(unreferenced)
-    return out
+    cols = []
+    for c in stg.columns:
+        cols.append(F.col(c))
+        if c == parent.fk:
+            cols.append(key.alias(parent.key))
+    return joined.select(*cols)
 
 
-def full_parent_key(stg: DataFrame, parent_target: DataFrame, parent: Parent) -> DataFrame:
+def full_parent_key(
+    stg: DataFrame, parent_target: DataFrame, parent: Parent, refs_from: DataFrame | None = None
+) -> DataFrame:
     """The full outer lookup: every child row with every matching parent key (NULL when
     none), plus one row per parent target row no child references, holding only its key.
 
-    Built as a left lookup and an anti join of the parent against the child's distinct
-    references, which equals the full outer join and, unlike it, lets adaptive execution
-    split a hot reference or broadcast a small parent.
+    Built as a left lookup and an anti join of the parent against the distinct references,
+    which equals the full outer join and, unlike it, lets adaptive execution split a hot
+    reference or broadcast a small parent. ``refs_from`` is where the references are read
+    (rows added by earlier full lookups of a chain reference nothing).
     """
     matched = lookup_parent_key(stg, parent_target, parent, how="left", strict=False)
-    refs = stg.where(F.col(parent.fk).isNotNull()).select(F.col(parent.fk).alias("_ref")).distinct()
+    source = refs_from if refs_from is not None else stg
+    refs = source.where(F.col(parent.fk).isNotNull()).select(F.col(parent.fk).alias("_ref")).distinct()
     side = _parent_side(parent_target, parent)
     orphans = side.join(refs, side["_parent_id"] == refs["_ref"], "left_anti")
     extra = orphans.select(
@@ -97,7 +101,7 @@ def lookup_dimension_keys(
     out = stg
     for p in spec.parents:
         if how == "full":
-            out = full_parent_key(out, parent_targets[p.entity], p)
+            out = full_parent_key(out, parent_targets[p.entity], p, refs_from=stg)
         elif how == "left_nonstrict":
             out = lookup_parent_key(out, parent_targets[p.entity], p, "left", strict=False)
         else:

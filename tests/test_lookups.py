@@ -100,3 +100,20 @@ def test_facts(fx):
     a2 = sorted(tuple(r)[:5] for r in monthly_store_product_sales(tmp, "2025-01-01 00:00:00").collect())
     assert a2 == [(1, 1, "2023-01", 5, Decimal("30.30")), (2, 1, "2024-01", None, None),
                   (2, 2, "2023-02", 1, Decimal("5.05"))]
+
+
+def test_null_references_are_spread_in_a_shuffled_join(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        child = spark.createDataFrame([(i, None if i % 3 == 0 else i % 5) for i in range(300)],
+                                      "id bigint, customer_id bigint")
+        parent = spark.createDataFrame([(i, i * 10) for i in range(5)], "id bigint, customer_key bigint")
+        out = lookup_parent_key(child, parent, SALES.parents[2])
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "_child_spread" in plan.split("SortMergeJoin")[1].split("\n")[0]
+        rows = out.collect()
+        assert len(rows) == 300
+        assert all((r.customer_key is None) == (r.customer_id is None) for r in rows)
+        assert all(r.customer_key == r.customer_id * 10 for r in rows if r.customer_id is not None)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
