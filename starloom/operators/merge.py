@@ -68,28 +68,43 @@ def insert_all(tmp: DataFrame, spec: EntitySpec, load_ts, start: int = 1) -> Dat
     )
 
 
-def resolve_skipped_files(target: DataFrame, rows: DataFrame, already_skipped=()) -> list[int]:
-    """File sequence numbers that change nothing because two of their rows share an id
-    present in the target just before the file applies."""
+def _file_facts(target: DataFrame, rows: DataFrame, key: str, fail_flag: str | None):
+    """One small collect: files that must be skipped outright, pairs (file, earlier file)
+    where the file conflicts if the earlier one applies, and the target's largest key.
+
+    A file conflicts when two of its rows share an id present in the target just before
+    it: either the id is in the target already (skipped outright) or an earlier file
+    holds it (skipped if that earlier file applies)."""
     dup = (
         rows.groupBy(SEQ, "id").agg(F.count(F.lit(1)).alias("_n"))
         .where((F.col("_n") >= 2) & F.col("id").isNotNull()).select(SEQ, "id")
     )
-    dup_ids = dup.select("id").distinct()
-    in_target = target.select("id").join(dup_ids, "id", "left_semi").distinct()
-    definite = {r[0] for r in dup.join(in_target, "id", "left_semi").select(SEQ).distinct().collect()}
+    in_target = target.select("id").join(dup.select("id").distinct(), "id", "left_semi").distinct()
+    definite = dup.join(in_target, "id", "left_semi").select(SEQ, F.lit(-1).alias("_other"))
     pending = dup.join(in_target, "id", "left_anti")
     edges = (
-        rows.select(F.col(SEQ).alias("_earlier"), "id")
-        .join(pending, "id")
-        .where(F.col("_earlier") < F.col(SEQ))
-        .select(SEQ, "_earlier").distinct().collect()
+        rows.select(F.col(SEQ).alias("_other"), "id").join(pending, "id")
+        .where(F.col("_other") < F.col(SEQ)).select(SEQ, "_other")
     )
+    facts = definite.unionByName(edges)
+    if fail_flag:
+        facts = facts.unionByName(rows.where(F.col(fail_flag)).select(SEQ, F.lit(-1).alias("_other")))
+    top = target.agg(F.max(key).alias("_other")).select(F.lit(-2).alias(SEQ), "_other")
+    out = facts.distinct().unionByName(top).collect()
+    top_key = next((r["_other"] for r in out if r[SEQ] == -2), None) or 0
+    definite_set = {r[SEQ] for r in out if r[SEQ] >= 0 and r["_other"] == -1}
     depends: dict[int, set[int]] = {}
-    for r in edges:
-        depends.setdefault(r[0], set()).add(r[1])
+    for r in out:
+        if r[SEQ] >= 0 and r["_other"] >= 0:
+            depends.setdefault(r[SEQ], set()).add(r["_other"])
+    return definite_set, depends, top_key
+
+
+def resolve_skipped(definite, depends, already_skipped=()) -> list[int]:
+    """Skip decisions in file order: a file is skipped when it must be, or when an earlier
+    file that shares one of its repeated ids is applied."""
     skipped = set(already_skipped)
-    for seq in sorted(set(depends) | definite):
+    for seq in sorted(set(depends) | set(definite)):
         if seq in skipped:
             continue
         if seq in definite or any(g not in skipped for g in depends.get(seq, ())):
@@ -97,6 +112,13 @@ def resolve_skipped_files(target: DataFrame, rows: DataFrame, already_skipped=()
     return sorted(skipped)
 
 
+def resolve_skipped_files(target: DataFrame, rows: DataFrame, already_skipped=()) -> list[int]:
+    """File sequence numbers that change nothing because two of their rows share an id
+    present in the target just before the file applies."""
+    definite, depends, _ = _file_facts(target, rows, "id", None)
+    return resolve_skipped(definite, depends, already_skipped)
+
+
 def merge_files(
     target: DataFrame,
     rows: DataFrame,
@@ -104,17 +126,22 @@ def merge_files(
     *,
     key_policy: str = "stable",
     skipped=(),
+    fail_flag: str | None = None,
 ) -> MergeResult:
     """Apply file rows (TMP columns plus ``_seq`` and ``_ts``) to ``target``.
 
-    ``skipped`` lists files already known to change nothing (for example a failed lookup);
-    id conflicts are resolved here. Pass materialized inputs: the keys of repeated
-    identical rows come from their scan order.
+    ``skipped`` lists files already known to change nothing; ``fail_flag`` names a boolean
+    column of ``rows`` marking rows that make their whole file change nothing (such as a
+    failed lookup). Id conflicts are resolved here. Pass materialized inputs: the keys of
+    repeated identical rows come from their scan order.
     """
     tmp_cols = spec.tmp_columns
     target = target.select(*spec.target_columns)
+    extra = [fail_flag] if fail_flag else []
+    rows = rows.select(SEQ, TS, *tmp_cols, *extra)
+    definite, depends, top = _file_facts(target, rows, spec.key, fail_flag)
+    skipped = resolve_skipped(definite, depends, skipped)
     rows = rows.select(SEQ, TS, *tmp_cols)
-    skipped = resolve_skipped_files(target, rows, skipped)
     applied = rows.where(~F.col(SEQ).isin(skipped)) if skipped else rows
 
     applied_ids = applied.select("id").distinct()
@@ -140,7 +167,6 @@ def merge_files(
     updates = tagged.where(~F.col("_is_insert"))
 
     if key_policy == "stable":
-        top = target.agg(F.max(spec.key)).first()[0] or 0
         keyed = assign_surrogate_keys(
             inserts.select(SEQ, TS, *tmp_cols), spec.key, [SEQ, *spec.order], start=top + 1
         )

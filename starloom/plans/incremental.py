@@ -84,9 +84,9 @@ def apply_staged_files(
     stage = wh.replace("tmp", f"{table}_files", resolved.select(
         "file_name", SEQ, TS, *spec.tmp_columns, "_dropped", "_unresolved"
     ), version=stage_version)
-    failed = [r[0] for r in stage.where("_unresolved").select(SEQ).distinct().collect()]
     merge_rows = stage.where(~F.col("_dropped"))
-    result = merge_files(wh.read("tgt", table), merge_rows, spec, key_policy=key_policy, skipped=failed)
+    result = merge_files(wh.read("tgt", table), merge_rows, spec, key_policy=key_policy,
+                         fail_flag="_unresolved")
 
     dropped = stage.where("_dropped").groupBy(SEQ).agg(F.count(F.lit(1)).alias("_ndropped"))
     report = (

@@ -211,8 +211,20 @@ def incremental_warehouse(spark: SparkSession, source_dir: str, entity: str) ->
 
     base = warehouse(spark, source_dir)
     inc = base.child("incremental")
-    for parent in _PARENTS[entity]:
-        incremental_warehouse(spark, source_dir, parent)
+    parents = _PARENTS[entity]
+    if len(parents) > 1:
+        # Independent parent chains run as concurrent Spark jobs; what they share is
+        # built first.
+        from concurrent.futures import ThreadPoolExecutor
+
+        ensure_loaded(base, LOAD_TS, entity)
+        quarantine_staged_lines_job(spark, source_dir)
+        staged_manifest(spark, source_dir)
+        with ThreadPoolExecutor(len(parents)) as pool:
+            list(pool.map(lambda p: incremental_warehouse(spark, source_dir, p), parents))
+    else:
+        for parent in parents:
+            incremental_warehouse(spark, source_dir, parent)
     ensure_loaded(base, LOAD_TS, entity)
     init_target(base, inc, entity)
     apply_staged_files(

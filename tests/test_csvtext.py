@@ -1,3 +1,5 @@
+"""CSV field rendering, splitting and strict parsing; the texts are made up for the test."""
+
 import datetime as dt
 from decimal import Decimal
 

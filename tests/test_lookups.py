@@ -1,4 +1,7 @@
-"""Lookups, the flattened hierarchy, NOT IN appends, audits and facts on a hand-made fixture."""
+"""Lookups, the flattened hierarchy, NOT IN appends, audits and facts on a hand-made fixture.
+
+All rows are made up for the test.
+"""
 
 import datetime as dt
 from decimal import Decimal

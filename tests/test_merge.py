@@ -1,4 +1,7 @@
-"""The set-based merge against a brute-force, file-by-file application of the same files."""
+"""The set-based merge against a brute-force, file-by-file application of the same files.
+
+All rows are made up for the test.
+"""
 
 import datetime as dt
 from collections import Counter
