@@ -1,0 +1,27 @@
+"""Named tables of a warehouse layer: scan, full replacement and append."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from starloom.sources.snapshot import append_rows, clone_tables
+from starloom.warehouse import Warehouse
+
+
+def scan_table(wh: Warehouse, name: str, layer: str = "tgt") -> DataFrame:
+    """All rows of a table (the current committed version)."""
+    return wh.read(layer, name)
+
+
+def replace_table(wh: Warehouse, name: str, df: DataFrame, layer: str = "tgt") -> DataFrame:
+    """Full refresh: ``df`` becomes the table's next version; an empty ``df`` leaves an
+    empty table. The previous version stays readable until the write commits."""
+    return wh.replace(layer, name, df)
+
+
+def clone_database(wh: Warehouse, specs, snapshot: str = "snapshot") -> DataFrame:
+    """Copy every source table of ``wh`` into ``snapshot``, replacing an earlier copy."""
+    return clone_tables(wh, {s.name: wh.source(s) for s in specs}, snapshot)
+
+
+__all__ = ["append_rows", "clone_database", "replace_table", "scan_table"]

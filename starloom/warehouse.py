@@ -24,10 +24,17 @@ _VERSION = re.compile(r"^v(\d{6})$")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    A value set only as a session setting is also applied to the SparkContext, so that
+    ``DataFrame.checkpoint()`` writes there too.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder the cluster can reach"
