@@ -3,8 +3,8 @@
 Rows are numbered 1..n (or from any start) in a total order without moving all rows into
 one partition:
 
-1. a bounded sample of the order columns gives bucket bounds, frozen as literals, so each
-   row's bucket is a pure function of its values;
+1. a bounded sample of the order columns gives bucket bounds, frozen as one array
+   literal, so each row's bucket is a pure function of its values (a binary search);
 2. ``row_number()`` runs in a window partitioned by bucket;
 3. each bucket's offset is the running total of the bucket row counts, a map-side
    aggregate whose result (one row per bucket) is broadcast back.
@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 _TIE, _BUCKET, _RN = "_key_tie", "_key_bucket", "_key_rn"
 _COUNT, _OFFSET = "_key_count", "_key_offset"
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
+ROWS_PER_BUCKET = 4_000_000
+MAX_BUCKETS = 16384
 SAMPLES_PER_BUCKET = 64
+MAX_SAMPLE = 400_000
+CASE_BUCKETS = 256
 
 
 def _literal(value, dtype) -> Column:
@@ -43,8 +45,9 @@ def _sort_key(row) -> tuple:
     return tuple((v is not None, v if v is not None else 0) for v in row)
 
 
-def _bucket_of(tup: Column, bounds: list[Column]) -> Column:
-    """Number of bounds strictly below ``tup``, by binary search in nested CASEs."""
+def _bucket_by_case(tup: Column, bounds: list[Column]) -> Column:
+    """Number of bounds strictly below ``tup`` by binary search in nested CASEs; compiled
+    code, for a modest number of bounds."""
 
     def search(lo: int, hi: int) -> Column:
         if lo == hi:
@@ -55,6 +58,24 @@ def _bucket_of(tup: Column, bounds: list[Column]) -> Column:
     return search(0, len(bounds))
 
 
+def _bucket_of(tup: Column, bounds: list[Column]) -> Column:
+    """Number of bounds strictly below ``tup``: a binary search written as a fold over
+    one array literal of bounds, so the expression stays small for any bucket count and
+    each row costs about log2(buckets) comparisons."""
+    arr = F.array(*bounds)
+    steps = max(1, math.ceil(math.log2(len(bounds) + 1)))
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        right = F.struct((mid + 1).alias("lo"), hi.alias("hi"))
+        left = F.struct(lo.alias("lo"), mid.alias("hi"))
+        return F.when(lo >= hi, acc).when(tup > F.element_at(arr, mid + 1), right).otherwise(left)
+
+    start = F.struct(F.lit(0).alias("lo"), F.lit(len(bounds)).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
+
+
 def assign_surrogate_keys(
     df: DataFrame,
     key: str,
@@ -69,7 +90,10 @@ def assign_surrogate_keys(
     text by code point), starting at ``start`` within each ``partition_by`` group.
 
     ``start`` may be a column of the input, for example a group's previous maximum + 1.
-    ``buckets`` overrides the number of range buckets (by default one per million rows).
+    ``buckets`` overrides the number of range buckets (by default one per four million
+    rows). Below ``CASE_BUCKETS`` buckets the search is compiled nested CASEs; above, a
+    fold over an array of bounds, which works for any count but is evaluated per row
+    without code generation.
     """
     groups = list(partition_by)
     cols = [*groups, *list(order_by)]
@@ -84,14 +108,19 @@ def assign_surrogate_keys(
         total = None
     if buckets > 1:
         total = total if total is not None else df.count()
-        fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / max(total, 1))
+        fraction = min(1.0, min(buckets * SAMPLES_PER_BUCKET, MAX_SAMPLE) / max(total, 1))
         sample = [tuple(r) for r in tagged.select(*cols, _TIE).sample(False, fraction, seed).collect()]
         sample.sort(key=_sort_key)
         picks = sorted({sample[(i * len(sample)) // buckets] for i in range(1, buckets)}, key=_sort_key) if sample else []
         bounds = [
             F.struct(*[_literal(v, types[c]) for v, c in zip(row, [*cols, _TIE])]) for row in picks
         ]
-        bucket = _bucket_of(tup, bounds) if bounds else F.lit(0)
+        if not bounds:
+            bucket = F.lit(0)
+        elif len(bounds) < CASE_BUCKETS:
+            bucket = _bucket_by_case(tup, bounds)
+        else:
+            bucket = _bucket_of(tup, bounds)
     else:
         bucket = F.lit(0)
     bucketed = tagged.withColumn(_BUCKET, bucket)

@@ -26,7 +26,7 @@ def _rows():
 def test_keys_dense_and_ordered_for_any_bucket_count(spark, scratch):
     rows = _rows()
     df = _table(spark, scratch, rows)
-    for buckets in (None, 1, 2, 5, 9):
+    for buckets in (None, 1, 2, 5, 9, 300):
         out = assign_surrogate_keys(df, "k", ["id", "t"], buckets=buckets).collect()
         assert sorted(r.k for r in out) == list(range(1, len(rows) + 1))
         srt = sorted(out, key=lambda r: r.k)
