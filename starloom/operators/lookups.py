@@ -134,7 +134,11 @@ def number_locations(chain: DataFrame) -> DataFrame:
 def flatten_location_hierarchy(
     sales: DataFrame, store: DataFrame, region: DataFrame, country: DataFrame
 ) -> DataFrame:
-    """One numbered location row per resolved sale chain (see :func:`location_chain`)."""
+    """One numbered location row per resolved sale chain (see :func:`location_chain`).
+
+    For large inputs write the chain out first and number the written table, as the
+    warehouse load does, so that a recomputed task sees the same row order.
+    """
     return number_locations(location_chain(sales, store, region, country))
 
 
