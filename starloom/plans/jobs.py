@@ -127,14 +127,25 @@ def _stage_wh(spark: SparkSession, source_dir: str) -> Warehouse:
     return warehouse(spark, source_dir).child("staged")
 
 
+def checked_staged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The earliest delivery of every staged file, each line checked once and written to
+    the staging layer; manifest, quarantine and parses read it."""
+    from starloom.sources.staged_lines import check_deliveries
+
+    wh = _stage_wh(spark, source_dir)
+    if not wh.exists("stg", "checked_lines"):
+        wh.replace("stg", "checked_lines", check_deliveries(_staged(spark, source_dir)))
+    return wh.read("stg", "checked_lines")
+
+
 def staged_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged file manifest, written once and read back by every later step, so a
     rerun reads no file twice."""
-    from starloom.sources.staged_lines import staged_file_manifest
+    from starloom.sources.staged_lines import manifest_of
 
     wh = _stage_wh(spark, source_dir)
     if not wh.exists("stg", "file_manifest"):
-        wh.replace("stg", "file_manifest", staged_file_manifest(_staged(spark, source_dir)))
+        wh.replace("stg", "file_manifest", manifest_of(checked_staged(spark, source_dir)))
     return wh.read("stg", "file_manifest")
 
 
@@ -145,24 +156,25 @@ def staged_file_manifest_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_staged_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every bad data line of the staged files with the reason it was rejected."""
-    from starloom.sources.staged_lines import quarantine_staged_lines
+    from starloom.sources.staged_lines import quarantine_of
 
     wh = _stage_wh(spark, source_dir)
     if not wh.exists("quarantine", "staged_lines"):
-        wh.replace("quarantine", "staged_lines", quarantine_staged_lines(_staged(spark, source_dir)))
+        wh.replace("quarantine", "staged_lines", quarantine_of(checked_staged(spark, source_dir)))
     return wh.read("quarantine", "staged_lines")
 
 
 def parsed_staged(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
     """Typed staging rows of the accepted files of one entity (with first_staged_at),
     written to the staging layer; rejected files and their bad lines are quarantined."""
-    from starloom.sources.staged_lines import parse_staged
+    from starloom.sources.staged_lines import parse_checked
 
     quarantine_staged_lines_job(spark, source_dir)
     wh = _stage_wh(spark, source_dir)
     name = f"{entity}_files"
     if not wh.exists("stg", name):
-        rows = parse_staged(_staged(spark, source_dir), ENTITIES[entity], staged_manifest(spark, source_dir))
+        rows = parse_checked(checked_staged(spark, source_dir), ENTITIES[entity],
+                             staged_manifest(spark, source_dir))
         wh.replace("stg", name, rows)
     return wh.read("stg", name)
 

@@ -79,69 +79,89 @@ def _position_error(text: Column, i: int, specs) -> Column:
     return F.when(text.isNull(), missing).otherwise(bad)
 
 
-def checked_lines(staged: DataFrame, specs=SOURCE_ENTITIES) -> DataFrame:
-    """Data lines of earliest deliveries with ``reason`` (NULL for a good line): the
-    first failing check wins, the field count first, then fields left to right."""
-    data = earliest_deliveries(staged).where(F.col("line_no") > 1)
+def check_deliveries(staged: DataFrame, specs=SOURCE_ENTITIES) -> DataFrame:
+    """Every line of each file's earliest delivery, checked once: ``entity``,
+    ``deliveries``, ``first_staged_at``, the unquoted ``fields`` and ``reason`` (NULL for
+    the header and for good lines). The first failing check wins: the field count, then
+    fields left to right. Manifest, quarantine and typed parsing all read this table."""
+    lines = earliest_deliveries(staged).withColumn("fields", _unquoted(F.col("line")))
     width = max(len(s.columns) for s in specs)
-    fields = F.col("_fields")
+    fields = F.col("fields")
     errors = [_position_error(F.get(fields, i), i, specs) for i in range(width)]
     n_cols = _by_entity(specs, lambda s: len(s.columns), -1)
     reason = (
-        F.when(n_cols < 0, F.lit("unknown_entity"))
+        F.when(F.col("line_no") <= 1, F.lit(None).cast("string"))
+        .when(n_cols < 0, F.lit("unknown_entity"))
         .when(F.size(fields) != n_cols, F.lit("field_count"))
         .otherwise(F.coalesce(*errors))
     )
-    return data.withColumn("_fields", _unquoted(F.col("line"))).withColumn("reason", reason).drop("_fields")
+    return lines.withColumn("reason", reason).select(
+        "file_name", "line_no", "line", "staged_at", "entity", "deliveries", "first_staged_at",
+        "fields", "reason",
+    )
 
 
-def staged_file_manifest(staged: DataFrame) -> DataFrame:
-    """One row per file name: entity, deliveries, first_staged_at, data_lines, bad_lines
-    and status ('accepted' or 'rejected')."""
-    heads = earliest_deliveries(staged).groupBy("file_name").agg(
+def checked_lines(staged: DataFrame, specs=SOURCE_ENTITIES) -> DataFrame:
+    """Data lines of earliest deliveries with ``reason`` (NULL for a good line)."""
+    return check_deliveries(staged, specs).where(F.col("line_no") > 1).drop("fields")
+
+
+def manifest_of(checked: DataFrame) -> DataFrame:
+    """One row per file name from checked deliveries: entity, deliveries,
+    first_staged_at, data_lines, bad_lines and status ('accepted' or 'rejected')."""
+    per_file = checked.groupBy("file_name").agg(
         F.first("entity").alias("entity"),
         F.first("deliveries").alias("deliveries"),
         F.first("first_staged_at").alias("first_staged_at"),
-    )
-    counts = checked_lines(staged).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
+        F.count(F.when(F.col("line_no") > 1, F.lit(1))).alias("data_lines"),
         F.count("reason").alias("bad_lines"),
     )
-    m = heads.join(counts, "file_name", "left")
-    return m.select(
+    return per_file.select(
         "file_name", "entity",
         F.col("deliveries").cast("bigint").alias("deliveries"),
         "first_staged_at",
-        F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
-        F.coalesce("bad_lines", F.lit(0)).cast("bigint").alias("bad_lines"),
-        F.when(F.coalesce("bad_lines", F.lit(0)) > 0, F.lit("rejected"))
-        .otherwise(F.lit("accepted")).alias("status"),
+        F.col("data_lines").cast("bigint").alias("data_lines"),
+        F.col("bad_lines").cast("bigint").alias("bad_lines"),
+        F.when(F.col("bad_lines") > 0, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"),
     )
 
 
+def quarantine_of(checked: DataFrame) -> DataFrame:
+    """Every bad data line with its reason."""
+    return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def parse_checked(checked: DataFrame, spec: EntitySpec, manifest: DataFrame) -> DataFrame:
+    """Typed rows of the accepted files of one entity from checked deliveries:
+    ``file_name, line_no``, the entity's columns by position, and ``first_staged_at``."""
+    accepted = manifest.where(
+        (F.col("status") == "accepted") & (F.col("entity") == spec.name)
+    ).select("file_name")
+    lines = checked.where((F.col("line_no") > 1) & (F.col("entity") == spec.name)).join(
+        accepted, "file_name", "left_semi"
+    )
+    texts = [F.get(F.col("fields"), i) for i in range(len(spec.columns))]
+    typed = [parse_field(t, c.kind).alias(c.name) for t, c in zip(texts, spec.columns)]
+    return lines.select("file_name", "line_no", *typed, "first_staged_at")
+
+
+def staged_file_manifest(staged: DataFrame) -> DataFrame:
+    """One row per staged file name: entity, deliveries, first_staged_at, data_lines,
+    bad_lines and status ('accepted' or 'rejected')."""
+    return manifest_of(check_deliveries(staged))
+
+
 def quarantine_staged_lines(staged: DataFrame) -> DataFrame:
     """Every bad data line of the earliest deliveries with its reason."""
-    return checked_lines(staged).where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason"
-    )
+    return quarantine_of(check_deliveries(staged))
 
 
 def parse_staged(staged: DataFrame, spec: EntitySpec, manifest: DataFrame | None = None) -> DataFrame:
     """Typed rows of the accepted files of one entity: ``file_name, line_no`` and the
     entity's columns by position, plus ``first_staged_at``. Empty fields are NULL; quoted
     fields lose their quotes and doubled quotes become one."""
-    manifest = manifest if manifest is not None else staged_file_manifest(staged)
-    accepted = manifest.where(
-        (F.col("status") == "accepted") & (F.col("entity") == spec.name)
-    ).select("file_name")
-    lines = earliest_deliveries(staged).where(
-        (F.col("line_no") > 1) & (F.col("entity") == spec.name)
-    ).join(accepted, "file_name", "left_semi")
-    texts = [F.get(F.col("_fields"), i) for i in range(len(spec.columns))]
-    typed = [parse_field(t, c.kind).alias(c.name) for t, c in zip(texts, spec.columns)]
-    return lines.withColumn("_fields", _unquoted(F.col("line"))).select(
-        "file_name", "line_no", *typed, "first_staged_at"
-    )
+    checked = check_deliveries(staged)
+    return parse_checked(checked, spec, manifest if manifest is not None else manifest_of(checked))
 
 
 def entity_of(name: str) -> EntitySpec:
