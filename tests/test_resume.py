@@ -60,3 +60,30 @@ def test_roundtrip_turns_only_empty_text_into_null(spark):
     df = spark.createDataFrame(rows, "id bigint, country_desc string")
     out = roundtrip(wh, {"country": df}, "t").collect()[0]
     assert (out.rows_out, out.rows_in, out.changed_rows) == (5, 5, 1)
+
+
+def test_failed_step_stops_the_run(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    import pytest
+
+    from starloom.retail import SOURCE_ENTITIES
+
+    # made-up source rows: the only sale names a product that does not exist
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = {
+        "country": [(1, "A")], "region": [(1, 1, "R")], "store": [(1, 1, "S")],
+        "category": [(1, "C")], "subcategory": [(1, 1, "SC")], "product": [(1, 1, "P")],
+        "customer": [(1, "F", None, "L", "Addr")],
+        "sales": [(1, 1, 99, None, dt.datetime(2024, 1, 1), 1, Decimal("1.00"), None)],
+    }
+    for spec in SOURCE_ENTITIES:
+        spark.createDataFrame(rows[spec.name], spec.staging_schema).write.parquet(
+            f"{src}/{spec.source_table}.parquet")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), src)
+    with pytest.raises(Exception, match="unresolved product_id"):
+        run_warehouse_load(wh, jobs.LOAD_TS)
+    done = sorted(v["step"] for v in wh.entries("warehouse_load_2025-01-01T000000").values())
+    assert done == list(range(1, 9))
+    assert not wh.exists("tgt", "sales") and not wh.exists("fact", "monthly_sales_fact")
