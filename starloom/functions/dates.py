@@ -28,4 +28,5 @@ def load_timestamp(at: _dt.datetime | str | None = None) -> Column:
         return F.localtimestamp()
     if isinstance(at, str):
         at = _dt.datetime.fromisoformat(at)
-    return F.lit(at).cast("timestamp_ntz")
+    # from text, so neither the Python process's zone nor the session zone shifts it
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
