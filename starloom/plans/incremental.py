@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from starloom.operators.lookups import lookup_parent_key
 from starloom.operators.merge import SEQ, TS, merge_files
-from starloom.retail import ENTITIES
 from starloom.specs import EntitySpec
 from starloom.warehouse import Warehouse
 
@@ -132,7 +131,3 @@ def init_target(base: Warehouse, inc: Warehouse, entity: str, table: str | None
     table = table or entity
     if not inc.exists("tgt", table):
         inc.replace("tgt", table, base.read("tgt", entity), version=1)
-
-
-def entity_spec(name: str) -> EntitySpec:
-    return ENTITIES[name]

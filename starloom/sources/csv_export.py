@@ -10,7 +10,6 @@ unchanged in Arrow batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.csvtext import csv_line
