@@ -3,8 +3,8 @@
 Rows are numbered 1..n (or from any start) in a total order without moving all rows into
 one partition:
 
-1. a bounded sample of the order columns gives bucket bounds, frozen as one array
-   literal, so each row's bucket is a pure function of its values (a binary search);
+1. a bounded sample of the order columns gives bucket bounds, frozen as literals, so
+   each row's bucket is a pure function of its values (a binary search);
 2. ``row_number()`` runs in a window partitioned by bucket;
 3. each bucket's offset is the running total of the bucket row counts, a map-side
    aggregate whose result (one row per bucket) is broadcast back.
@@ -17,7 +17,7 @@ if a task is recomputed.
 
 from __future__ import annotations
 
-import datetime as _dt
+import base64
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,47 +33,59 @@ MAX_SAMPLE = 400_000
 CASE_BUCKETS = 256
 
 
-def _literal(value, dtype) -> Column:
+def _sql_literal(value, dtype) -> str:
+    """SQL text of one bound value of type ``dtype``; text goes through base64 so that no
+    character needs escaping."""
+    t = dtype.simpleString()
     if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(value, (_dt.datetime, _dt.date)):
-        return F.lit(value.isoformat(sep=" ") if isinstance(value, _dt.datetime) else value.isoformat()).cast(dtype)
-    return F.lit(value).cast(dtype)
+        return f"CAST(NULL AS {t})"
+    if t == "string":
+        return f"CAST(unbase64('{base64.b64encode(value.encode('utf-8')).decode('ascii')}') AS STRING)"
+    if t == "timestamp_ntz":
+        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    if t == "date":
+        return f"DATE '{value.isoformat()}'"
+    if t == "boolean":
+        return "TRUE" if value else "FALSE"
+    return f"CAST('{value}' AS {t})"
 
 
 def _sort_key(row) -> tuple:
     return tuple((v is not None, v if v is not None else 0) for v in row)
 
 
-def _bucket_by_case(tup: Column, bounds: list[Column]) -> Column:
-    """Number of bounds strictly below ``tup`` by binary search in nested CASEs; compiled
-    code, for a modest number of bounds."""
+def _count_below(tup: str, bound_at, n: int) -> str:
+    """SQL for the number of the ``n`` sorted bounds strictly below ``tup``: a binary
+    search in nested CASEs; ``bound_at(i)`` is the SQL of the i-th bound (0-based)."""
 
-    def search(lo: int, hi: int) -> Column:
+    def search(lo: int, hi: int) -> str:
         if lo == hi:
-            return F.lit(lo)
+            return str(lo)
         mid = (lo + hi) // 2
-        return F.when(tup > bounds[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(bounds))
-
-
-def _bucket_of(tup: Column, bounds: list[Column]) -> Column:
-    """Number of bounds strictly below ``tup``: a binary search written as a fold over
-    one array literal of bounds, so the expression stays small for any bucket count and
-    each row costs about log2(buckets) comparisons."""
-    arr = F.array(*bounds)
-    steps = max(1, math.ceil(math.log2(len(bounds) + 1)))
-
-    def step(acc, _):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi) / 2).cast("int")
-        right = F.struct((mid + 1).alias("lo"), hi.alias("hi"))
-        left = F.struct(lo.alias("lo"), mid.alias("hi"))
-        return F.when(lo >= hi, acc).when(tup > F.element_at(arr, mid + 1), right).otherwise(left)
-
-    start = F.struct(F.lit(0).alias("lo"), F.lit(len(bounds)).alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
+        return f"CASE WHEN {tup} > {bound_at(mid)} THEN {search(mid + 1, hi)} ELSE {search(lo, mid)} END"
+
+    return search(0, n)
+
+
+def _bucket_columns(df: DataFrame, tup: str, bounds: list[str]) -> DataFrame:
+    """``df`` with ``_key_bucket``: a number that grows with ``tup`` and changes only at
+    bounds. Few bounds: one nested CASE. Many: the bounds are cut into groups of about
+    sqrt(n); a CASE over each group's last bound picks the group, then a CASE over
+    positions of that group's array literal counts within it. Both stay small enough to
+    be compiled, and each is one SQL expression. Bucket numbers may skip values; only
+    their order matters."""
+    n = len(bounds)
+    if n < CASE_BUCKETS:
+        return df.withColumn(_BUCKET, F.expr(_count_below(tup, lambda i: bounds[i], n)))
+    m = math.ceil(math.sqrt(n))
+    groups = [bounds[i:i + m] for i in range(0, n, m)]
+    groups = [g + [g[-1]] * (m - len(g)) for g in groups]
+    lasts = [g[-1] for g in groups]
+    table = "array(" + ", ".join("array(" + ", ".join(g) + ")" for g in groups) + ")"
+    df = df.withColumn("_key_group", F.expr(_count_below(tup, lambda i: lasts[i], len(lasts))))
+    df = df.withColumn("_key_group_bounds", F.expr(f"try_element_at({table}, _key_group + 1)"))
+    fine = _count_below(tup, lambda i: f"element_at(_key_group_bounds, {i + 1})", m)
+    return df.withColumn(_BUCKET, F.expr(f"_key_group * {m} + {fine}")).drop("_key_group", "_key_group_bounds")
 
 
 def assign_surrogate_keys(
@@ -91,15 +103,14 @@ def assign_surrogate_keys(
 
     ``start`` may be a column of the input, for example a group's previous maximum + 1.
     ``buckets`` overrides the number of range buckets (by default one per four million
-    rows). Below ``CASE_BUCKETS`` buckets the search is compiled nested CASEs; above, a
-    fold over an array of bounds, which works for any count but is evaluated per row
-    without code generation.
+    rows).
     """
     groups = list(partition_by)
     cols = [*groups, *list(order_by)]
     tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
     types = {f.name: f.dataType for f in tagged.schema.fields}
-    tup = F.struct(*[F.col(c) for c in cols], F.col(_TIE))
+    names = [*cols, _TIE]
+    tup = "named_struct(" + ", ".join(f"'{c}', `{c}`" for c in names) + ")"
 
     if buckets is None:
         total = df.count()
@@ -113,17 +124,12 @@ def assign_surrogate_keys(
         sample.sort(key=_sort_key)
         picks = sorted({sample[(i * len(sample)) // buckets] for i in range(1, buckets)}, key=_sort_key) if sample else []
         bounds = [
-            F.struct(*[_literal(v, types[c]) for v, c in zip(row, [*cols, _TIE])]) for row in picks
+            "named_struct(" + ", ".join(f"'{c}', {_sql_literal(v, types[c])}" for v, c in zip(row, names)) + ")"
+            for row in picks
         ]
-        if not bounds:
-            bucket = F.lit(0)
-        elif len(bounds) < CASE_BUCKETS:
-            bucket = _bucket_by_case(tup, bounds)
-        else:
-            bucket = _bucket_of(tup, bounds)
+        bucketed = _bucket_columns(tagged, tup, bounds) if bounds else tagged.withColumn(_BUCKET, F.lit(0))
     else:
-        bucket = F.lit(0)
-    bucketed = tagged.withColumn(_BUCKET, bucket)
+        bucketed = tagged.withColumn(_BUCKET, F.lit(0))
     first = start if isinstance(start, Column) else F.lit(start)
     w = Window.partitionBy(_BUCKET, *groups).orderBy(
         *[F.col(c).asc_nulls_first() for c in order_by], F.col(_TIE)

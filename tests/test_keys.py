@@ -26,7 +26,7 @@ def _rows():
 def test_keys_dense_and_ordered_for_any_bucket_count(spark, scratch):
     rows = _rows()
     df = _table(spark, scratch, rows)
-    for buckets in (None, 1, 2, 5, 9, 300):
+    for buckets in (None, 1, 2, 5, 9, 300, 1100):
         out = assign_surrogate_keys(df, "k", ["id", "t"], buckets=buckets).collect()
         assert sorted(r.k for r in out) == list(range(1, len(rows) + 1))
         srt = sorted(out, key=lambda r: r.k)
@@ -55,3 +55,27 @@ def test_keys_plan_has_no_single_partition_window_over_rows(spark, scratch):
     plan = assign_surrogate_keys(df, "k", ["id", "t"], buckets=4)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
     assert "hashpartitioning(_key_bucket" in plan
+
+
+def test_keys_over_mixed_types_with_many_buckets(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    random.seed(5)
+    texts = ["a'b", 'q"uote', "é", "\\back", "new\nline", None, "z"]
+    rows = [(random.choice([1, 2, 3, None]),
+             random.choice([dt.datetime(2024, 1, 1, 0, 0, 0, 5), dt.datetime(2023, 5, 6), None]),
+             random.choice([Decimal("1.50"), Decimal("-2.25"), None]),
+             random.choice(texts)) for _ in range(3000)]
+    path = f"{scratch}/mixed"
+    spark.createDataFrame(rows, "a bigint, ts timestamp_ntz, m decimal(20,2), s string").repartition(4).write.parquet(path)
+    df = spark.read.parquet(path)
+    order = ["a", "ts", "m", "s"]
+
+    def key(r):
+        return tuple((v is not None, v if v is not None else 0) for v in (r.a, r.ts, r.m, r.s))
+
+    for buckets in (5, 300):
+        out = sorted(assign_surrogate_keys(df, "k", order, buckets=buckets).collect(), key=lambda r: r.k)
+        assert [r.k for r in out] == list(range(1, len(rows) + 1))
+        assert all(key(x) <= key(y) for x, y in zip(out, out[1:]))
