@@ -32,7 +32,7 @@ def _ledger_name(load_ts) -> str:
 def build_monthly_sales_fact(wh: Warehouse) -> DataFrame:
     """Snapshot the source tables, then total sales amount per calendar month from the
     snapshot's sales; the result replaces the monthly base fact."""
-    clone_tables(wh, {e.name: wh.source(e) for e in SOURCE_ENTITIES}, "snapshot_source")
+    clone_tables(wh, {e.name: wh.source(e) for e in SOURCE_ENTITIES}, "snapshot_source", count=False)
     sales = wh.read("snapshot_source", "sales")
     return wh.replace("fact", "monthly_sales_fact", monthly_sales(sales))
 
@@ -40,7 +40,7 @@ def build_monthly_sales_fact(wh: Warehouse) -> DataFrame:
 def build_store_product_month_fact(wh: Warehouse, load_ts) -> DataFrame:
     """Snapshot the temporary sales table, then total quantity and amount per store key,
     product key and month; the result replaces the store-product-month fact."""
-    clone_tables(wh, {"sales": wh.read("tmp", "sales")}, "snapshot_tmp")
+    clone_tables(wh, {"sales": wh.read("tmp", "sales")}, "snapshot_tmp", count=False)
     tmp_sales = wh.read("snapshot_tmp", "sales")
     return wh.replace("fact", "store_product_month_fact", monthly_store_product_sales(tmp_sales, load_ts))
 

@@ -61,12 +61,17 @@ def seed_source_database(wh: Warehouse, tables: dict[str, DataFrame], specs) ->
     return wh.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def clone_tables(wh: Warehouse, tables: dict[str, DataFrame], snapshot: str) -> DataFrame:
+def clone_tables(
+    wh: Warehouse, tables: dict[str, DataFrame], snapshot: str, count: bool = True
+) -> DataFrame | None:
     """Copy each table into snapshot ``snapshot`` (a new version replaces the earlier
     copy); later changes to the sources leave the copy as it was. Returns
-    ``(table_name, row_count)`` of the copies."""
+    ``(table_name, row_count)`` of the copies, or nothing with ``count=False``."""
     rows = []
     for name, df in tables.items():
         copy = wh.replace(snapshot, name, df)
-        rows.append((name, copy.count()))
+        if count:
+            rows.append((name, copy.count()))
+    if not count:
+        return None
     return wh.spark.createDataFrame(rows, "table_name string, row_count bigint")
