@@ -21,7 +21,8 @@ def _count_files(spark: SparkSession, path: str) -> int:
 
 
 def stage_data_set(spark: SparkSession, src: str, dst: str, header: str) -> None:
-    lines = spark.read.text(src).withColumnRenamed("value", "line")
+    # Exports end lines with \n; a \r inside quoted text is data and stays in its line.
+    lines = spark.read.option("lineSep", "\n").text(src).withColumnRenamed("value", "line")
     data = lines.where(F.col("line") != F.lit(header))
     write_lines_with_header(data, header, dst, compression="gzip")
 

@@ -88,3 +88,14 @@ def test_stage_files_each_start_with_header(spark, scratch):
     assert sorted(data) == sorted(f"{i},name {i}" for i in range(50))
     back = sorted(tuple(r) for r in load_csv(spark, f"{scratch}/s", COUNTRY).collect())
     assert back == sorted(rows)
+
+
+def test_quoted_line_breaks_survive_export_stage_and_load(spark, scratch):
+    from starloom.retail import PRODUCT
+
+    rows = [(1, 10, 'two\nlines, "quoted"'), (2, 10, " padded "), (3, None, None), (4, 11, "a\r\nb")]
+    df = spark.createDataFrame(rows, PRODUCT.staging_schema)
+    assert export_csv(df, PRODUCT, f"{scratch}/e") == 4
+    stage_data_set(spark, f"{scratch}/e", f"{scratch}/s", PRODUCT.header)
+    back = sorted(tuple(r) for r in load_csv(spark, f"{scratch}/s", PRODUCT).collect())
+    assert back == sorted(rows)
