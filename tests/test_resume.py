@@ -87,3 +87,26 @@ def test_failed_step_stops_the_run(spark):
     done = sorted(v["step"] for v in wh.entries("warehouse_load_2025-01-01T000000").values())
     assert done == list(range(1, 9))
     assert not wh.exists("tgt", "sales") and not wh.exists("fact", "monthly_sales_fact")
+
+
+def test_seed_writes_nothing_when_a_row_is_too_long(spark):
+    import pytest
+
+    from starloom.retail import SOURCE_ENTITIES
+    from starloom.sources.snapshot import seed_source_database
+
+    # made-up source rows; one store name is one character too long
+    rows = {
+        "country": [(1, "A")], "region": [(1, 1, "R")], "store": [(1, 1, "x" * 257)],
+        "category": [(1, "C" * 1024)], "subcategory": [(1, 1, "SC")], "product": [(1, 1, "P")],
+        "customer": [(1, "F", None, "L", "Addr")], "sales": [],
+    }
+    tables = {s.name: spark.createDataFrame(rows[s.name], s.staging_schema) for s in SOURCE_ENTITIES}
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    with pytest.raises(ValueError, match="store"):
+        seed_source_database(wh, tables, SOURCE_ENTITIES)
+    assert not any(wh.exists("src", s.source_table) for s in SOURCE_ENTITIES)
+    tables["store"] = spark.createDataFrame([(1, 1, "x" * 256)], SOURCE_ENTITIES[2].staging_schema)
+    counts = {r.table_name: r.row_count for r in seed_source_database(wh, tables, SOURCE_ENTITIES).collect()}
+    assert counts == {"country": 1, "region": 1, "store": 1, "category": 1, "subcategory": 1,
+                      "product": 1, "customer": 1, "sales": 0}
