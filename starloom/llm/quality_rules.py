@@ -10,6 +10,8 @@ from starloom.llm.word_columns import bucket_array, buckets, let, words
 #: Buckets of hashed words and word pairs; bounds the model whatever the corpus size.
 BUCKETS = 1 << 16
 WINDOW = 8
+#: Occurrences added to both sides of a ratio, so that rare features say little.
+PRIOR = 10.0
 
 
 def _repeated_words(hashes: Column) -> Column:
@@ -67,11 +69,9 @@ def likelihood_ratios(documents: DataFrame, trusted: DataFrame, id_col: str, tex
         .agg(F.count("*").alias("raw"), F.sum("trusted").alias("trusted"))
     )
     everything = Window.partitionBy()  # at most BUCKETS rows
-
-    def share(name: str) -> Column:
-        return (F.col(name) + 1) / (F.sum(name).over(everything) + BUCKETS)
-
-    return bucket_array(counts.select("bucket", F.log(share("trusted") / share("raw"))), BUCKETS, [0.0])
+    expected = F.col("raw") * F.sum("trusted").over(everything) / F.sum("raw").over(everything)
+    ratio = F.log((F.col("trusted") + PRIOR) / (expected + PRIOR))
+    return bucket_array(counts.select("bucket", ratio), BUCKETS, [0.0])
 
 
 def apply_quality_rules(

@@ -107,7 +107,8 @@ def mix_sources(
     members = written(domain_memberships(documents, labelled, domains, id_col, text_col, label_col), "members")
     rate, _ = fit_rates(members, [targets[d] / wanted for d in domains], least_rate)
     named = F.map_from_arrays(F.array(*[F.lit(d) for d in domains]), F.col("membership"))
-    return members.select(F.col("id").alias(id_col), "n_tokens", named.alias("membership"), rate.alias("rate"))
+    rated = members.withColumn("rate", rate)  # reads the array that the map then replaces
+    return rated.select(F.col("id").alias(id_col), "n_tokens", named.alias("membership"), "rate")
 
 
 def repeat_by_rate(documents: DataFrame, rates: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -107,10 +107,10 @@ def top_matches(
         return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n))
 
     def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
 
-    candidates = rows.select(place(blocks, 1).alias("block"), every(parts).cast("long").alias("part"), "id", "v")
-    queries = rows.where("q").select(every(blocks).cast("long").alias("block"), place(parts, 2).alias("part"), "id", "v")
+    candidates = rows.select(place(blocks, 1).alias("block"), every(parts).alias("part"), "id", "v")
+    queries = rows.where("q").select(every(blocks).alias("block"), place(parts, 2).alias("part"), "id", "v")
 
     def search(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
