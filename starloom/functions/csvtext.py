@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 # One RFC 4180 field per match: a quoted field (with doubled inner quotes) or an unquoted run
 # without commas, each preceded by a comma. The record is matched with a comma put in front,
-# so every match is at least one character long and an empty first field is kept.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# so every match is at least one character long and an empty first field is kept. A closing
+# quote must end the field; otherwise the text is kept as an unquoted field. Possessive repeats
+# are matched in a loop, so the length of a field does not matter.
+FIELD_PATTERN = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*+)'
 
 # Integers: optional minus and digits. Money: optional minus, 1 to 18 integer digits, and
 # optionally a dot with 1 or 2 decimals. Times: y-M-d H:m:s with one- or two-digit fields,
@@ -45,11 +47,9 @@ def render_field(col: Column | str, kind: str) -> Column:
     elif kind == "money":
         out = c.cast("decimal(20,2)").cast("string")
     elif kind == "time":
-        frac = F.date_format(c, "SSSSSS")
-        out = F.concat(
-            F.date_format(c, "yyyy-MM-dd HH:mm:ss"),
-            F.when(frac != F.lit("000000"), F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-        )
+        # The cast involves no time zone; it drops closing zeros of the fraction.
+        text = c.cast("timestamp_ntz").cast("string")
+        out = F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
     elif kind == "text":
         out = F.when(
             c.rlike('[,"\r\n]'),

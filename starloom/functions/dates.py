@@ -15,7 +15,8 @@ def month_start(col: Column | str) -> Column:
 
 def year_month(col: Column | str) -> Column:
     """The month of a timestamp as ``yyyy-MM`` text (NULL stays NULL)."""
-    return F.date_format(F.col(col) if isinstance(col, str) else col, "yyyy-MM")
+    month = month_start(col)  # a date, which no time zone shifts
+    return F.substring(month.cast("string"), 1, 7)
 
 
 def load_timestamp(at: _dt.datetime | str | None = None) -> Column:

@@ -78,7 +78,7 @@ def apply_staged_files(
         "file_name", SEQ, TS, *spec.column_names
     )
     resolved = resolve_file_rows(wh, spec, rows)
-    version = wh.next_version("tgt", table)
+    version = wh.next_version("tgt", table, ledger=f"batches_{table}")
     stage_version = wh.next_version("tmp", f"{table}_files")
     stage = wh.replace("tmp", f"{table}_files", resolved.select(
         "file_name", SEQ, TS, *spec.tmp_columns, "_dropped", "_unresolved"

@@ -2,21 +2,20 @@
 
 Every job takes a session and the folder holding the source tables
 (``<source_table>.parquet``) and returns its result as a DataFrame read from what the job
-wrote. The warehouse lives under the cluster's ``spark.checkpoint.dir``, one per source
-folder and process, so jobs run in the same process share finished steps through the
-warehouse ledger instead of recomputing them.
+wrote. The warehouse lives under the cluster's ``spark.checkpoint.dir``, one per state of the
+source tables, so jobs, also of later sessions, share finished steps through the warehouse
+ledger instead of recomputing them, and a stopped load resumes.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.warehouse_load import ensure_loaded, run_warehouse_load
-from starloom.retail import ENTITIES
+from starloom.retail import ENTITIES, SOURCE_ENTITIES
 from starloom.warehouse import Warehouse, checkpoint_root
 
 # Load time of the rebuild loads (before the first staged delivery) and of the refreshed
@@ -24,14 +23,14 @@ from starloom.warehouse import Warehouse, checkpoint_root
 LOAD_TS = "2025-01-01 00:00:00"
 REFRESH_TS = "2025-05-01 00:00:00"
 
-_PROCESS = uuid.uuid4().hex[:12]
-
 
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse for ``source_dir`` in this process, under ``spark.checkpoint.dir``."""
+    """The warehouse for ``source_dir`` under ``spark.checkpoint.dir``. Its folder is the same
+    in every session until a file of the source tables changes, which starts a new one."""
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    root = f"{checkpoint_root(spark)}/starloom/{_PROCESS}/{digest}"
-    return Warehouse(spark, root, source_dir)
+    root = f"{checkpoint_root(spark)}/starloom/{digest}"
+    source = Warehouse(spark, root, source_dir)
+    return source.child(source.fingerprint(spec.source_table for spec in SOURCE_ENTITIES))
 
 
 def _target(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
@@ -124,7 +123,9 @@ def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stage_wh(spark: SparkSession, source_dir: str) -> Warehouse:
-    return warehouse(spark, source_dir).child("staged")
+    """What was derived from the present state of ``staged_lines``; later files start it anew."""
+    wh = warehouse(spark, source_dir)
+    return wh.child(f"staged-{wh.fingerprint(['staged_lines'])}")
 
 
 def checked_staged(spark: SparkSession, source_dir: str) -> DataFrame:

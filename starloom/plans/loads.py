@@ -9,6 +9,8 @@ readable.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from starloom.operators.conform import project_columns
@@ -22,15 +24,15 @@ from starloom.specs import EntitySpec
 from starloom.warehouse import Warehouse
 
 
-def export_and_stage(wh: Warehouse, spec: EntitySpec, df: DataFrame, tag: str) -> str:
+def export_and_stage(wh: Warehouse, spec: EntitySpec, df: DataFrame) -> str:
     """Export ``df`` as the entity's CSV data set and land it in the stage; returns the
-    staged folder. ``tag`` names this delivery so that reruns never overwrite a file."""
-    export_dir = f"{wh.root}/export/{tag}/{spec.file_name}"
-    stage_dir = f"{wh.root}/stage/{tag}/{spec.file_name}"
-    if not wh._exists(f"{stage_dir}/_SUCCESS"):
-        if not wh._exists(f"{export_dir}/_SUCCESS"):
-            export_csv(df, spec, export_dir, count=False)
-        stage_data_set(wh.spark, export_dir, stage_dir, spec.header)
+    staged folder. Every attempt has folders of its own, so a failed one never blocks the
+    next and a later load never reads an earlier load's files."""
+    attempt = uuid.uuid4().hex
+    export_dir = f"{wh.root}/export/{attempt}/{spec.file_name}"
+    stage_dir = f"{wh.root}/stage/{attempt}/{spec.file_name}"
+    export_csv(df, spec, export_dir, count=False)
+    stage_data_set(wh.spark, export_dir, stage_dir, spec.header)
     return stage_dir
 
 
@@ -64,7 +66,7 @@ def load_entity(
 
 def load_from_source(wh: Warehouse, spec: EntitySpec, load_ts, mode: str = "rebuild") -> DataFrame:
     """Export the entity's source table, stage it and load it (see :func:`load_entity`)."""
-    staged = export_and_stage(wh, spec, wh.source(spec), tag="source")
+    staged = export_and_stage(wh, spec, wh.source(spec))
     return load_entity(wh, spec, staged, load_ts, mode)
 
 

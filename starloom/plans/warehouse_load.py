@@ -58,14 +58,28 @@ def _step_runner(wh: Warehouse, step: int, load_ts):
     return lambda: build_store_product_month_fact(wh, load_ts)
 
 
-def run_warehouse_load(wh: Warehouse, load_ts, until: int = 12) -> DataFrame:
-    """Run steps 1..``until`` that are not yet finished for this load time; returns
-    ``(step, table_name, row_count)`` of the finished steps."""
+#: Tables of earlier steps that a step reads, besides source tables.
+READS = {
+    "region": ("country",), "store": ("region",), "subcategory": ("category",), "product": ("subcategory",),
+    "sales": ("store", "product", "customer"),
+    "location_hierarchy": ("location_hierarchy_source", "sales", "store", "region", "country"),
+    "store_product_month_fact": ("sales",),
+}
+
+
+def needed_for(table: str) -> set[str]:
+    """The table and everything its step reads, directly or not."""
+    return {table}.union(*(needed_for(t) for t in READS.get(table, ())))
+
+
+def run_warehouse_load(wh: Warehouse, load_ts, until: int = 12, tables: set[str] | None = None) -> DataFrame:
+    """Run steps 1..``until`` (only those of ``tables``, if given) that are not yet finished for
+    this load time; returns ``(step, table_name, row_count)`` of the finished steps."""
     ledger = _ledger_name(load_ts)
     done = wh.entries(ledger)
     for step in range(1, until + 1):
         entry = f"step{step:02d}"
-        if entry in done:
+        if entry in done or tables and STEP_TABLES[step - 1] not in tables:
             continue
         table = _step_runner(wh, step, load_ts)()
         wh.record(ledger, entry, {"step": step, "table_name": STEP_TABLES[step - 1],
@@ -76,5 +90,5 @@ def run_warehouse_load(wh: Warehouse, load_ts, until: int = 12) -> DataFrame:
 
 
 def ensure_loaded(wh: Warehouse, load_ts, table: str) -> None:
-    """Make sure the step that writes ``table`` (and every step before it) has run."""
-    run_warehouse_load(wh, load_ts, until=STEP_TABLES.index(table) + 1)
+    """Make sure the step that writes ``table`` has run, and those it depends on."""
+    run_warehouse_load(wh, load_ts, tables=needed_for(table))

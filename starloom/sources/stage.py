@@ -1,8 +1,7 @@
 """Landing CSV data sets in the stage as gzip files.
 
-Lines are copied as text, never re-parsed: each export's header lines are set aside and the
-data lines are re-written gzip-compressed with the header at the top of every part file,
-so a reader that skips one header per file gets exactly the export's data lines.
+The data records of each export are re-written gzip-compressed with the header at the top of
+every part file, so a reader that skips one header per file gets exactly the export's records.
 """
 
 from __future__ import annotations
@@ -10,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.csvtext import render_field
 from starloom.sources.csv_export import count_csv_records, write_lines_with_header
 
 
@@ -21,10 +21,16 @@ def _count_files(spark: SparkSession, path: str) -> int:
 
 
 def stage_data_set(spark: SparkSession, src: str, dst: str, header: str) -> None:
-    # Exports end lines with \n; a \r inside quoted text is data and stays in its line.
-    lines = spark.read.option("lineSep", "\n").text(src).withColumnRenamed("value", "line")
-    data = lines.where(F.col("line") != F.lit(header))
-    write_lines_with_header(data, header, dst, compression="gzip")
+    """Land one export as gzip files. Exports are read record by record, so a header or line
+    break inside quoted text stays there; fields are quoted again by the export's own rule."""
+    names = header.split(",")
+    records = (
+        spark.read.schema(", ".join(f"`{n}` string" for n in names))
+        .option("header", True).option("multiLine", True).option("escape", '"').option("lineSep", "\n")
+        .option("enforceSchema", True).csv(src)
+    )
+    lines = records.select(F.concat_ws(",", *[render_field(F.col(f"`{n}`"), "text") for n in names]).alias("line"))
+    write_lines_with_header(lines, header, dst, compression="gzip")
 
 
 def stage_files(spark: SparkSession, export_dir: str, stage_dir: str, specs) -> DataFrame:

@@ -14,6 +14,7 @@ warehouse did not write in the same run is removed.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
@@ -30,11 +31,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``DataFrame.checkpoint()`` writes there too.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
+    # The setting comes first: Spark's own checkpoint folder has a new name in every application.
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    root = root or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder the cluster can reach"
@@ -96,10 +97,22 @@ class Warehouse:
             raise FileNotFoundError(f"no table {layer}/{name} under {self.root}")
         return self.spark.read.parquet(path)
 
-    def next_version(self, layer: str, name: str) -> int:
-        """The number the next write of a table will take (failed writes included)."""
+    def fingerprint(self, tables) -> str:
+        """A digest of the names, sizes and change times of the files of source tables."""
+        found = []
+        for table in tables:
+            path = self._Path(f"{self.source_dir}/{table}.parquet")
+            fs = path.getFileSystem(self._conf)
+            if fs.exists(path):
+                found += [(table, st.getPath().getName(), st.getLen(), st.getModificationTime())
+                          for st in fs.listStatus(path)]
+        return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:12]
+
+    def next_version(self, layer: str, name: str, ledger: str | None = None) -> int:
+        """The number the next write of a table will take. Numbers of failed writes are not
+        used again, nor are those that ``ledger`` announced for writes that never began."""
         existing = self._Path(self.table_dir(layer, name))
-        taken = []
+        taken = [e["version"] for e in self.entries(ledger).values()] if ledger else []
         if self._fs.exists(existing):
             for st in self._fs.listStatus(existing):
                 m = _VERSION.match(st.getPath().getName())
