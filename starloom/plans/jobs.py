@@ -10,6 +10,7 @@ ledger instead of recomputing them, and a stopped load resumes.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
