@@ -38,23 +38,16 @@ def _repeated_words(hashes: Column) -> Column:
     return F.when(F.size(hashes) > WINDOW, some).otherwise(0)
 
 
-def text_statistics(documents: DataFrame, text_col: str) -> DataFrame:
-    """Add word, symbol, line and repetition counts and the hashed words (`word_hashes`)."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
+def text_statistics(text: Column, hashes: Column, chars: Column) -> dict[str, Column]:
+    """Word, symbol, line and repetition counts of a text with the given hashed words and characters in words."""
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    split = let(
-        words(text),
-        lambda w: F.struct(F.transform(w, lambda x: F.xxhash64(x)).alias("hashes"), F.length(F.array_join(w, "")).alias("chars")),
-    )
-    return (
-        documents.withColumn("word_hashes", split)
-        .withColumn("word_chars", F.col("word_hashes.chars").cast("long"))
-        .withColumn("word_hashes", F.col("word_hashes.hashes"))
-        .withColumn("n_words", F.size("word_hashes").cast("long"))
-        .withColumn("n_symbols", F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"))
-        .withColumn("n_dup_lines", let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"))
-        .withColumn("n_repeat_words", let(F.col("word_hashes"), _repeated_words).cast("long"))
-    )
+    return {
+        "n_words": F.size(hashes).cast("long"),
+        "word_chars": chars.cast("long"),
+        "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
+        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        "n_repeat_words": _repeated_words(hashes).cast("long"),
+    }
 
 
 def likelihood_ratios(documents: DataFrame, trusted: DataFrame, id_col: str, text_col: str) -> Column:
@@ -96,14 +89,22 @@ def apply_quality_rules(
     All other columns are returned unchanged; columns named like the added ones are replaced.
     """
     ratios = likelihood_ratios(documents, trusted, id_col, text_col)
-    features = let(F.col("word_hashes"), lambda h: buckets(h, BUCKETS, pairs=True))
-    total = F.aggregate(features, F.lit(0.0), lambda s, b: s + F.get(ratios, b))
-    failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
     has_trusted = F.lit(not trusted.isEmpty())
-    return (
-        text_statistics(documents, text_col)
-        .withColumn("score", F.when(has_trusted & (F.col("n_words") > 0), total / (2 * F.col("n_words") - 1)).otherwise(0.0))
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
-        .drop("word_hashes")
-    )
+    text = F.coalesce(F.col(text_col), F.lit(""))
+
+    def measured(hashes: Column, chars: Column) -> Column:
+        total = F.aggregate(buckets(hashes, BUCKETS, pairs=True), F.lit(0.0), lambda s, b: s + F.get(ratios, b))
+        score = F.when(has_trusted & (F.size(hashes) > 0), total / (2 * F.size(hashes) - 1)).otherwise(0.0)
+        counts = text_statistics(text, hashes, chars)
+        return F.struct(*[c.alias(name) for name, c in counts.items()], score.alias("score"))
+
+    def judged(m: Column) -> Column:
+        failed = (m["n_words"] < least_words) | (100 * m["n_repeat_words"] > most_repeated_percent * m["n_words"])
+        return F.struct(m.alias("measures"), failed.alias("base_failed"), (~failed & (m["score"] >= least_score)).alias("kept"))
+
+    # One expression holds the whole verdict, so that a filter on it computes every part once.
+    split = let(words(text), lambda w: F.struct(F.transform(w, lambda x: F.xxhash64(x)).alias("hashes"), F.length(F.array_join(w, "")).alias("chars")))
+    verdict = let(let(split, lambda x: measured(x["hashes"], x["chars"])), judged)
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score")
+    found = {name: F.col(f"verdict_.measures.{name}") for name in names} | {name: F.col(f"verdict_.{name}") for name in ("base_failed", "kept")}
+    return documents.withColumn("verdict_", verdict).withColumns(found).drop("verdict_")
