@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.word_columns import bucket_array, buckets, let, words
+from starloom.llm.word_columns import bucket_arrays, buckets, let, words
 
 #: Buckets of hashed words and word pairs; bounds the model whatever the corpus size.
 BUCKETS = 1 << 16
@@ -64,7 +64,7 @@ def likelihood_ratios(documents: DataFrame, trusted: DataFrame, id_col: str, tex
     everything = Window.partitionBy()  # at most BUCKETS rows
     expected = F.col("raw") * F.sum("trusted").over(everything) / F.sum("raw").over(everything)
     ratio = F.log((F.col("trusted") + PRIOR) / (expected + PRIOR))
-    return bucket_array(counts.select("bucket", ratio), BUCKETS, [0.0])
+    return bucket_arrays(counts.select("bucket", ratio), BUCKETS)[0]
 
 
 def apply_quality_rules(

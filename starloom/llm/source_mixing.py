@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.tables import written
-from starloom.llm.word_columns import bucket_array, buckets, let, words
+from starloom.llm.word_columns import bucket_arrays, buckets, let, words
 
 #: Buckets of hashed words; bounds the classifier whatever the corpus size.
 BUCKETS = 1 << 15
@@ -15,8 +15,8 @@ SHARPNESS = 3.0
 MOST_STEPS, TOLERANCE = 60, 1e-3
 
 
-def _word_evidence(labelled: DataFrame, text_col: str, label_col: str, domains: list[str]) -> Column:
-    """Per bucket, its smoothed log share in each domain of the labelled texts, one after the other."""
+def _word_evidence(labelled: DataFrame, text_col: str, label_col: str, domains: list[str]) -> list[Column]:
+    """For each domain but the first, per bucket: the log of its smoothed share there over that in the first."""
     hashed = let(F.transform(words(F.col(text_col)), lambda w: F.xxhash64(w)), lambda h: buckets(h, BUCKETS))
     counts = (
         labelled.select(F.col(label_col).alias("domain"), F.explode(hashed).alias("bucket"))
@@ -25,8 +25,8 @@ def _word_evidence(labelled: DataFrame, text_col: str, label_col: str, domains:
     )
     everything = Window.partitionBy()  # at most BUCKETS rows
     logs = [F.log((F.col(f"n{i}") + 0.5) / (F.sum(f"n{i}").over(everything) + 0.5 * BUCKETS)) for i in range(len(domains))]
-    # A word that no domain has says nothing: equal values cancel.
-    return bucket_array(counts.select("bucket", *logs), BUCKETS, [-11.0] * len(domains))
+    # A word that no domain has says nothing.
+    return bucket_arrays(counts.select("bucket", *[x - logs[0] for x in logs[1:]]), BUCKETS)
 
 
 def domain_memberships(
@@ -36,12 +36,12 @@ def domain_memberships(
     evidence = _word_evidence(labelled, text_col, label_col, domains)
     hashed = let(F.transform(words(F.col(text_col)), lambda w: F.xxhash64(w)), lambda h: buckets(h, BUCKETS))
 
-    def average(i: int) -> Column:
-        total = F.aggregate("features", F.lit(0.0), lambda s, b: s + F.get(evidence, b * len(domains) + i))
+    def average(ratios: Column) -> Column:
+        total = F.aggregate("features", F.lit(0.0), lambda s, b: s + F.get(ratios, b))
         return total / F.greatest(F.size("features"), F.lit(1))
 
     parts = documents.select(F.col(id_col).alias("id"), hashed.alias("features")).select(
-        "id", F.size("features").cast("long").alias("n_tokens"), F.array(*map(average, range(len(domains)))).alias("logs")
+        "id", F.size("features").cast("long").alias("n_tokens"), F.array(F.lit(0.0), *map(average, evidence)).alias("logs")
     )
     powers = F.transform("logs", lambda x: F.exp(SHARPNESS * (x - F.array_max("logs"))))
     share = let(powers, lambda p: F.transform(p, lambda x: x / F.aggregate(p, F.lit(0.0), lambda s, y: s + y)))

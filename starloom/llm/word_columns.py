@@ -29,14 +29,16 @@ def buckets(hashes: Column, n: int, pairs: bool = False) -> Column:
     return F.concat(single, double)
 
 
-def bucket_array(values: DataFrame, n: int, missing: list[float]) -> Column:
-    """A table (bucket, value, ...) of at most n buckets as one constant array, bucket after bucket.
+def bucket_arrays(values: DataFrame, n: int, missing: float = 0.0) -> list[Column]:
+    """A table (bucket, value, ...) of at most n buckets as one constant array for each value column.
 
-    `missing` holds the values of buckets that the table lacks. The n rows come to the driver and
+    `missing` is the value of buckets that the table lacks. The n rows come to the driver and
     go into the plan as text that Spark casts once, so lookups stay inside built-in functions.
     """
     rows = {row[0]: row[1:] for row in values.collect()}
-    return F.split(F.lit(",".join(f"{x:.4f}" for i in range(n) for x in rows.get(i, missing))), ",").cast("array<double>")
+    lacking = (missing,) * (len(values.columns) - 1)
+    columns = zip(*(rows.get(i, lacking) for i in range(n)))
+    return [F.split(F.lit(",".join(f"{x:.4f}" for x in column)), ",").cast("array<double>") for column in columns]
 
 
 def labelled_sample(labels: DataFrame, id_col: str, rows: int) -> DataFrame:
