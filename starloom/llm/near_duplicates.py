@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -80,38 +81,57 @@ def sketch(documents: DataFrame, id_col: str, text_col: str, shingle_words: int)
     return chosen.mapInPandas(rows, f"id {id_type}, n_shingles long, set_key long, keys array<long>, orders array<long>, signature binary")
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of members of a band: each with the band's least id and its nearest neighbours in order.
-
-    Rows are dealt by ranges of (band, order, id), so a band of any size spreads over tasks and
-    no task holds a whole one; members with similar signatures lie side by side.
-    """
+def band_members(sets: DataFrame) -> DataFrame:
+    """Members of every band that two or more documents share, each with the band's least id as `a`."""
     members = written(
         sets.select("id", F.explode(F.arrays_zip("keys", "orders")).alias("k")).select("id", "k.keys", "k.orders"), "bands"
     )
     heads = members.groupBy("keys").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = written(members.join(heads, "keys"), "bands")
-    ordered = members.repartitionByRange("keys", "orders", "id").sortWithinPartitions("keys", "orders", "id")
-    id_type = sets.schema["id"].dataType.simpleString()
+    return written(members.join(heads, "keys"), "bands")
+
+
+def neighbours(members: DataFrame) -> DataFrame:
+    """Pairs of near neighbours, by `orders`, that share a band and differ in `group`.
+
+    Rows are dealt by ranges of (band, order, id), so a band of any size spreads over tasks and
+    no task holds a whole one; members with similar signatures lie side by side.
+    """
+    ordered = members.select("keys", "orders", "id", "group").repartitionByRange("keys", "orders", "id")
+    id_type = members.schema["id"].dataType.simpleString()
 
-    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = None
         for batch in batches:
-            batch = batch[["keys", "id"]]
             both = batch if before is None else pd.concat([before, batch])
-            keys, ids = both["keys"].to_numpy(), both["id"].to_numpy()
+            keys, ids, group = (both[c].to_numpy() for c in ("keys", "id", "group"))
             for step in range(1, NEIGHBOURS + 1):
-                same = np.flatnonzero(keys[step:] == keys[:-step])
-                yield pd.DataFrame({"a": ids[same], "b": ids[same + step]}).drop_duplicates()
+                met = np.flatnonzero((keys[step:] == keys[:-step]) & (group[step:] != group[:-step]))
+                yield pd.DataFrame({"a": ids[met], "b": ids[met + step]}).drop_duplicates()
             before = both.tail(NEIGHBOURS)
 
-    near = ordered.mapInPandas(neighbours, f"a {id_type}, b {id_type}")
-    return (
-        near.union(members.select("a", F.col("id").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+    return ordered.sortWithinPartitions("keys", "orders", "id").mapInPandas(rows, f"a {id_type}, b {id_type}")
+
+
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of members of a band: each with the band's least id and its nearest neighbours in order."""
+    near = neighbours(members.withColumn("group", F.col("id")))
+    return _distinct_pairs(near.union(members.select("a", F.col("id").alias("b"))))
+
+
+def pairs_between_components(members: DataFrame, sets: DataFrame, least: DataFrame, turn: int) -> DataFrame:
+    """Distinct pairs from bands that still hold several components, met in an order that changes with `turn`."""
+    start = F.pmod(F.col("keys") + F.lit(37 * turn), F.lit(2 * PERMUTATIONS - 7)).cast("int") + 1
+    groups_of = sets.join(least, sets["id"] == least["node"], "left").select("id", "signature", F.coalesce("least", "id").alias("group"))
+    members = members.select("keys", "id").join(groups_of, "id")
+    members = written(members.select("keys", "id", "group", F.substring("signature", start, F.lit(8)).alias("orders")), "bands")
+    several = members.groupBy("keys").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first < last")
+    members = members.join(several, "keys")
+    ends = members.where(F.col("group") != F.col("first")).select(F.col("first").alias("a"), F.col("id").alias("b"))
+    return _distinct_pairs(neighbours(members).union(ends))
 
 
 def confirmed_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -156,7 +176,8 @@ def group_near_duplicates(
     holds its distinct runs of `shingle_words` words, or all its words as one run if it has fewer.
     Documents are linked if intersection over union is at least `percent` percent. Documents with
     equal sets form a class; one member of each class enters banding over min-max signatures, and
-    pairs found there count only after comparing full sets.
+    pairs found there count only after comparing full sets. Bands that still hold several components
+    are searched again in other orders until a search finds no link.
 
     Null, empty and blank texts have an empty set and stay alone. Ids must be unique; rows with a
     null id are returned with their own null component and `kept` true. Other columns are ignored.
@@ -168,8 +189,15 @@ def group_near_duplicates(
     )
     heads = written(sets.join(classes.select("id"), "id", "left_semi"), "heads")
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    links = confirmed_pairs(written(candidate_pairs(heads), "pairs"), heads, texts, shingle_words, percent)
+    members = band_members(heads)
+    links = confirmed_pairs(written(candidate_pairs(members), "pairs"), heads, texts, shingle_words, percent)
     least = least_members(links)
+    for turn in count(1):
+        pairs = written(pairs_between_components(members, heads, least, turn), "pairs")
+        links = written(confirmed_pairs(pairs, heads, texts, shingle_words, percent), "links")
+        if links.isEmpty():
+            break
+        least = least_members(least.select(F.col("node").alias("a"), F.col("least").alias("b")).union(links))
     components = classes.join(least, classes["id"] == least["node"], "left").select(
         "set_key", "n_shingles", F.coalesce("least", "id").alias("component_id")
     )
