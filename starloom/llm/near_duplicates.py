@@ -22,6 +22,8 @@ BAND_ROWS = 4
 NEIGHBOURS = 3
 #: Pairs whose signatures agree this much less than the threshold are not read in full: over five standard deviations.
 MARGIN = 0.2
+#: 64-bit words of the bitmap that marks documents to read in full, at most 16 MB of rows.
+BITMAP_WORDS = 1 << 20
 
 _FACTORS = np.random.default_rng(9).integers(1, 2**63, (2, PERMUTATIONS), dtype=np.uint64) | np.uint64(1)
 
@@ -82,11 +84,11 @@ def sketch(documents: DataFrame, id_col: str, text_col: str, shingle_words: int)
 
 
 def band_members(sets: DataFrame) -> DataFrame:
-    """Members of every band that two or more documents share, each with the band's least id as `a`."""
+    """Members of every band that two or more documents share, each with the band's least id as `a` and its size `n`."""
     members = written(
         sets.select("id", F.explode(F.arrays_zip("keys", "orders")).alias("k")).select("id", "k.keys", "k.orders"), "bands"
     )
-    heads = members.groupBy("keys").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+    heads = members.groupBy("keys").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
     return written(members.join(heads, "keys"), "bands")
 
 
@@ -122,16 +124,32 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     return _distinct_pairs(near.union(members.select("a", F.col("id").alias("b"))))
 
 
-def pairs_between_components(members: DataFrame, sets: DataFrame, least: DataFrame, turn: int) -> DataFrame:
-    """Distinct pairs from bands that still hold several components, met in an order that changes with `turn`."""
+def mixed_bands(members: DataFrame, least: DataFrame) -> DataFrame:
+    """Members of the bands that still hold several components, each with its component as `group` and the band's least one as `first`."""
+    marked = members.select("keys", "id").join(least, members["id"] == least["node"], "left")
+    marked = written(marked.select("keys", "id", F.coalesce("least", "id").alias("group")), "bands")
+    several = marked.groupBy("keys").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first < last")
+    return written(marked.join(several.drop("last"), "keys"), "bands")
+
+
+def pairs_between_components(members: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
+    """Distinct pairs of different components in the given bands, met in an order that changes with `turn`."""
     start = F.pmod(F.col("keys") + F.lit(37 * turn), F.lit(2 * PERMUTATIONS - 7)).cast("int") + 1
-    groups_of = sets.join(least, sets["id"] == least["node"], "left").select("id", "signature", F.coalesce("least", "id").alias("group"))
-    members = members.select("keys", "id").join(groups_of, "id")
-    members = written(members.select("keys", "id", "group", F.substring("signature", start, F.lit(8)).alias("orders")), "bands")
-    several = members.groupBy("keys").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first < last")
-    members = members.join(several, "keys")
+    ordered = members.join(sets.select("id", "signature"), "id").withColumn("orders", F.substring("signature", start, F.lit(8)))
     ends = members.where(F.col("group") != F.col("first")).select(F.col("first").alias("a"), F.col("id").alias("b"))
-    return _distinct_pairs(neighbours(members).union(ends))
+    return _distinct_pairs(neighbours(ordered).union(ends))
+
+
+def rows_of_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose id is in `ids`, and a few others, found without moving the rows.
+
+    The ids are marked in a bitmap of fixed size, which alone is broadcast; with very many ids more other rows pass.
+    """
+    word = F.pmod(F.xxhash64("id"), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(id, 1), 64) as int))")
+    bitmap = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
 
 
 def confirmed_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -162,8 +180,7 @@ def confirmed_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle
         return pairs
 
     likely = written(with_sides(pairs, sets, "signature").where(alike("signature_a", "signature_b")).select("a", "b"), "pairs")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    chosen = written(texts.join(wanted, "id", "left_semi"), "texts")
+    chosen = written(rows_of_ids(texts, likely.select(F.explode(F.array("a", "b")).alias("id"))), "texts")
     return with_sides(likely, chosen, "text").where(linked("text_a", "text_b")).select("a", "b")
 
 
@@ -192,8 +209,10 @@ def group_near_duplicates(
     members = band_members(heads)
     links = confirmed_pairs(written(candidate_pairs(members), "pairs"), heads, texts, shingle_words, percent)
     least = least_members(links)
-    for turn in count(1):
-        pairs = written(pairs_between_components(members, heads, least, turn), "pairs")
+    members = members.where("n > 2")  # the two members of a smaller band have met
+    for turn in count():
+        members = mixed_bands(members, least)
+        pairs = written(pairs_between_components(members, heads, turn), "pairs")
         links = written(confirmed_pairs(pairs, heads, texts, shingle_words, percent), "links")
         if links.isEmpty():
             break
