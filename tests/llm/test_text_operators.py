@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starloom.llm import near_duplicates
 from starloom.llm.license_scan import scan_licenses
 from starloom.llm.near_duplicates import group_near_duplicates
 from starloom.llm.packing import pack_documents
@@ -78,22 +79,42 @@ def test_packed_pieces_rebuild_every_document_without_gaps(documents, texts, tok
     assert max(sequences.values()) <= 64 and padding < 0.1 * sum(sequences.values())
 
 
-def test_near_duplicates_equal_all_pairs(documents, texts):
+def least_linked(texts):
+    """Shingle sets and least linked document of each text, by comparing all pairs."""
     sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
         sets.append({tuple(w[i : i + 5]) for i in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} if w else set())
-    least = list(range(len(texts)))
-    for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    least[i] = min(least[i], least[j])
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if a and b and 100 * len(a & b) >= 75 * len(a | b)]
+    least, before = list(range(len(texts))), None
+    while least != before:
+        before = list(least)
+        for i, j in links:
+            least[i] = min(least[i], least[j])
+    return sets, least
+
+
+def test_near_duplicates_equal_all_pairs(documents, texts):
+    sets, least = least_linked(texts)
     found = by_id(group_near_duplicates(documents))
     assert [found[i].component_id for i in range(len(texts))] == least
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_near_duplicates_in_a_band_of_many_components_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)  # several cells for each band
+    r, base, texts = random.Random(5), words(200, 6).split(), []
+    for _ in range(150):  # invented copies around the threshold: some pairs are linked, most are not
+        copy = list(base)
+        for at in r.sample(range(200), r.randint(2, 9)):
+            copy[at] = f"x{r.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    _, least = least_linked(texts)
+    assert 1 < len(set(least)) < 150
+    found = by_id(group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].component_id for i in range(150)] == least
+
+
 def test_repeated_passages_equal_brute_force(documents, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(t[i : i + 40] for t in data for i in range(len(t) - 39))
