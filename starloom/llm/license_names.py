@@ -2,71 +2,71 @@
 
 from __future__ import annotations
 
-#: Label, keyword that every phrasing of the family contains at the start of a word, and patterns of its name; most specific families first.
-#: In patterns a blank stands for any run of separators; texts are matched as lower-case words.
+#: Label and patterns of the family's name; most specific families first.
+#: In patterns a blank stands for any run of separators; texts are matched as lower-case words. Alternatives stand in groups.
 FAMILIES = (
-    ("agpl-3", "affero", (r"gnu affero general public licen[sc]e(?: version| v)? ?3?", r"agpl ?v?3", r"affero gpl")),
-    ("lgpl-3", "lesser", (r"gnu lesser general public licen[sc]e(?: version| v)? 3", r"lesser gpl v?3")),
-    ("lgpl-2.1", "lesser", (r"gnu lesser general public licen[sc]e(?: version| v)? 2 1", r"lesser gpl v?2 1")),
-    ("lgpl", "lesser", (r"gnu lesser general public licen[sc]e", r"lesser general public licen[sc]e")),
-    ("lgpl", "library", (r"gnu library general public licen[sc]e",)),
-    ("lgpl", "lgpl", (r"lgpl(?: ?v?[23](?: [01])?)?",)),
-    ("gpl-3", "general", (r"gnu general public licen[sc]e(?: version| v)? 3", r"gnu general public licen[sc]e as published .{0,60}version 3")),
-    ("gpl-3", "gpl", (r"gpl ?v?3(?: 0)?", r"gnu gpl ?v?3")),
-    ("gpl-2", "general", (r"gnu general public licen[sc]e(?: version| v)? 2", r"gnu general public licen[sc]e as published .{0,60}version 2")),
-    ("gpl-2", "gpl", (r"gpl ?v?2(?: 0)?", r"gnu gpl ?v?2")),
-    ("gpl", "general", (r"gnu general public licen[sc]e", r"general public licen[sc]e")),
-    ("gpl", "gpl", (r"gnu gpl", r"gpl")),
-    ("gfdl", "documentation", (r"gnu free documentation licen[sc]e",)),
-    ("apache-2", "apache", (r"apache(?: software)? licen[sc]e(?: version| v)? ?2(?: 0)?", r"apache 2(?: 0)?")),
-    ("apache-1.1", "apache", (r"apache(?: software)? licen[sc]e(?: version| v)? ?1 1",)),
-    ("apache", "apache", (r"apache(?: software)? licen[sc]e",)),
-    ("mit-0", "attribution", (r"mit no attribution",)),
-    ("mit", "mit licen", (r"mit licen[sc]e", r"expat mit licen[sc]e")),
-    ("mit", "x11", (r"mit x11 licen[sc]e", r"x11 licen[sc]e")),
-    ("mit", "expat", (r"expat licen[sc]e",)),
-    ("bsd-4", "bsd", (r"(?:original|4 clause|four clause) bsd licen[sc]e", r"bsd 4 clause")),
-    ("bsd-3", "bsd", (r"(?:new|revised|modified|3 clause|three clause) bsd licen[sc]e", r"bsd 3 clause")),
-    ("bsd-2", "bsd", (r"(?:simplified|freebsd|2 clause|two clause) (?:bsd )?licen[sc]e", r"bsd 2 clause")),
-    ("0bsd", "bsd", (r"zero clause bsd", r"0bsd")),
-    ("bsd", "bsd", (r"bsd(?: style)? licen[sc]e",)),
-    ("isc", "isc", (r"isc licen[sc]e",)),
-    ("mpl-2", "mozilla", (r"mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?",)),
-    ("mpl-1.1", "mozilla", (r"mozilla public licen[sc]e(?: version| v)? ?1 1",)),
-    ("mpl", "mozilla", (r"mozilla public licen[sc]e",)),
-    ("epl-2", "eclipse", (r"eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?",)),
-    ("epl", "eclipse", (r"eclipse public licen[sc]e",)),
-    ("cddl", "common", (r"common development and distribution licen[sc]e",)),
-    ("cpl", "common", (r"common public licen[sc]e",)),
-    ("eupl", "european", (r"european union public licen[sc]e",)),
-    ("artistic-2", "artistic", (r"artistic licen[sc]e(?: version| v)? ?2(?: 0)?",)),
-    ("artistic", "artistic", (r"artistic licen[sc]e",)),
-    ("boost", "boost", (r"boost software licen[sc]e",)),
-    ("zlib", "zlib", (r"zlib(?: libpng)? licen[sc]e",)),
-    ("unlicense", "unlicense", (r"the unlicense", r"unlicense org")),
-    ("wtfpl", "wtfpl", (r"wtfpl",)),
-    ("psf", "python", (r"python software foundation licen[sc]e",)),
-    ("php", "php", (r"php licen[sc]e",)),
-    ("ofl", "font", (r"sil open font licen[sc]e", r"open font licen[sc]e")),
-    ("odbl", "database", (r"open database licen[sc]e",)),
-    ("odc-by", "data", (r"open data commons attribution licen[sc]e",)),
-    ("cc0", "cc0", (r"cc0(?: 1 0)?",)),
-    ("cc0", "creative", (r"creative commons zero", r"creative commons public domain dedication")),
-    ("cc-by-nc-nd", "by nc", (r"cc by nc nd(?: [1-4] 0)?",)),
-    ("cc-by-nc-sa", "by nc", (r"cc by nc sa(?: [1-4] 0)?",)),
-    ("cc-by-nc", "by nc", (r"cc by nc(?: [1-4] 0)?",)),
-    ("cc-by-nd", "by nd", (r"cc by nd(?: [1-4] 0)?",)),
-    ("cc-by-sa", "by sa", (r"cc by sa(?: [1-4] 0)?",)),
-    ("cc-by-nc-nd", "noncommercial", (r"creative commons attribution non ?commercial no ?deriv(?:ative|ativ)e?s",)),
-    ("cc-by-nc-sa", "noncommercial", (r"creative commons attribution non ?commercial share ?alike",)),
-    ("cc-by-nc", "noncommercial", (r"creative commons attribution non ?commercial",)),
-    ("cc-by-sa", "creative", (r"creative commons attribution share ?alike",)),
-    ("cc-by-nd", "creative", (r"creative commons attribution no ?derivatives",)),
-    ("cc-by", "creative", (r"creative commons attribution",)),
-    ("cc", "creative", (r"creative commons licen[sc]e",)),
-    ("public-domain", "domain", (r"(?:dedicated to|released into|placed in|in) the public domain",)),
-    ("proprietary", "reserved", (r"all rights reserved",)),
-    ("proprietary", "proprietary", (r"proprietary and confidential", r"proprietary licen[sc]e")),
+    ("agpl-3", (r"gnu affero general public licen[sc]e(?: version| v)? ?3?", r"agpl ?v?3", r"affero gpl")),
+    ("lgpl-3", (r"gnu lesser general public licen[sc]e(?: version| v)? 3", r"lesser gpl v?3")),
+    ("lgpl-2.1", (r"gnu lesser general public licen[sc]e(?: version| v)? 2 1", r"lesser gpl v?2 1")),
+    ("lgpl", (r"gnu lesser general public licen[sc]e", r"lesser general public licen[sc]e")),
+    ("lgpl", (r"gnu library general public licen[sc]e",)),
+    ("lgpl", (r"lgpl(?: ?v?[23](?: [01])?)?",)),
+    ("gpl-3", (r"gnu general public licen[sc]e(?: version| v)? 3", r"gnu general public licen[sc]e as published .{0,60}version 3")),
+    ("gpl-3", (r"gpl ?v?3(?: 0)?", r"gnu gpl ?v?3")),
+    ("gpl-2", (r"gnu general public licen[sc]e(?: version| v)? 2", r"gnu general public licen[sc]e as published .{0,60}version 2")),
+    ("gpl-2", (r"gpl ?v?2(?: 0)?", r"gnu gpl ?v?2")),
+    ("gpl", (r"gnu general public licen[sc]e", r"general public licen[sc]e")),
+    ("gpl", (r"gnu gpl", r"gpl")),
+    ("gfdl", (r"gnu free documentation licen[sc]e",)),
+    ("apache-2", (r"apache(?: software)? licen[sc]e(?: version| v)? ?2(?: 0)?", r"apache 2(?: 0)?")),
+    ("apache-1.1", (r"apache(?: software)? licen[sc]e(?: version| v)? ?1 1",)),
+    ("apache", (r"apache(?: software)? licen[sc]e",)),
+    ("mit-0", (r"mit no attribution",)),
+    ("mit", (r"mit licen[sc]e", r"expat mit licen[sc]e")),
+    ("mit", (r"mit x11 licen[sc]e", r"x11 licen[sc]e")),
+    ("mit", (r"expat licen[sc]e",)),
+    ("bsd-4", (r"(?:original|4 clause|four clause) bsd licen[sc]e", r"bsd 4 clause")),
+    ("bsd-3", (r"(?:new|revised|modified|3 clause|three clause) bsd licen[sc]e", r"bsd 3 clause")),
+    ("bsd-2", (r"(?:simplified|freebsd|2 clause|two clause) (?:bsd )?licen[sc]e", r"bsd 2 clause")),
+    ("0bsd", (r"zero clause bsd", r"0bsd")),
+    ("bsd", (r"bsd(?: style)? licen[sc]e",)),
+    ("isc", (r"isc licen[sc]e",)),
+    ("mpl-2", (r"mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?",)),
+    ("mpl-1.1", (r"mozilla public licen[sc]e(?: version| v)? ?1 1",)),
+    ("mpl", (r"mozilla public licen[sc]e",)),
+    ("epl-2", (r"eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?",)),
+    ("epl", (r"eclipse public licen[sc]e",)),
+    ("cddl", (r"common development and distribution licen[sc]e",)),
+    ("cpl", (r"common public licen[sc]e",)),
+    ("eupl", (r"european union public licen[sc]e",)),
+    ("artistic-2", (r"artistic licen[sc]e(?: version| v)? ?2(?: 0)?",)),
+    ("artistic", (r"artistic licen[sc]e",)),
+    ("boost", (r"boost software licen[sc]e",)),
+    ("zlib", (r"zlib(?: libpng)? licen[sc]e",)),
+    ("unlicense", (r"the unlicense", r"unlicense org")),
+    ("wtfpl", (r"wtfpl",)),
+    ("psf", (r"python software foundation licen[sc]e",)),
+    ("php", (r"php licen[sc]e",)),
+    ("ofl", (r"sil open font licen[sc]e", r"open font licen[sc]e")),
+    ("odbl", (r"open database licen[sc]e",)),
+    ("odc-by", (r"open data commons attribution licen[sc]e",)),
+    ("cc0", (r"cc0(?: 1 0)?",)),
+    ("cc0", (r"creative commons zero", r"creative commons public domain dedication")),
+    ("cc-by-nc-nd", (r"cc by nc nd(?: [1-4] 0)?",)),
+    ("cc-by-nc-sa", (r"cc by nc sa(?: [1-4] 0)?",)),
+    ("cc-by-nc", (r"cc by nc(?: [1-4] 0)?",)),
+    ("cc-by-nd", (r"cc by nd(?: [1-4] 0)?",)),
+    ("cc-by-sa", (r"cc by sa(?: [1-4] 0)?",)),
+    ("cc-by-nc-nd", (r"creative commons attribution non ?commercial no ?deriv(?:ative|ativ)e?s",)),
+    ("cc-by-nc-sa", (r"creative commons attribution non ?commercial share ?alike",)),
+    ("cc-by-nc", (r"creative commons attribution non ?commercial",)),
+    ("cc-by-sa", (r"creative commons attribution share ?alike",)),
+    ("cc-by-nd", (r"creative commons attribution no ?derivatives",)),
+    ("cc-by", (r"creative commons attribution",)),
+    ("cc", (r"creative commons licen[sc]e",)),
+    ("public-domain", (r"(?:dedicated to|released into|placed in|in) the public domain",)),
+    ("proprietary", (r"all rights reserved",)),
+    ("proprietary", (r"proprietary and confidential", r"proprietary licen[sc]e")),
 )
 
 #: Phrasings around a family's name and how sure each makes the detection; the surest first.

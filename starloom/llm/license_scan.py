@@ -34,7 +34,16 @@ class Detection(NamedTuple):
 PHRASES = ((b"under the mit license", "mit"), (b"apache license version 2", "apache-2"), (b"cc by nc", "cc-by-nc"))
 
 _SEPARATORS = bytes(32 if b < 48 or 57 < b < 97 or 122 < b < 128 else b for b in range(256))
-_KEYWORDS = sorted({b" " + keyword.encode() for _, keyword, _ in FAMILIES})
+#: Parts of a pattern that match different texts: innermost groups, character classes, gaps and optional characters.
+_VARIABLE = re.compile(r"\(\?:[^()]*\)\??|\[[^]]*\]\??|\.\{[^}]*\}|[^()]\?")
+
+
+def keyword_of(name: str) -> bytes:
+    """The longest text that every match of a name pattern contains."""
+    before = None
+    while name != before:
+        before, name = name, _VARIABLE.sub("\n", name)
+    return max(name.split("\n"), key=len).encode()
 
 
 @lru_cache(maxsize=1)
@@ -42,13 +51,18 @@ def rules() -> tuple[Rule, ...]:
     """One rule for each name of a family in each phrasing; earlier phrasings, then earlier families, come first."""
     made = []
     for notice, confidence in NOTICES:
-        for label, keyword, names in FAMILIES:
+        for label, names in FAMILIES:
             for name in names:
                 pattern = re.compile(b"(?<= )" + notice.format(name=name).encode() + b"(?= )")
-                made.append(Rule(label, b" " + keyword.encode(), pattern, len(made), confidence))
+                made.append(Rule(label, keyword_of(name), pattern, len(made), confidence))
     return tuple(made)
 
 
+@lru_cache(maxsize=1)
+def keywords() -> tuple[bytes, ...]:
+    return tuple(sorted({r.keyword for r in rules()}))
+
+
 def normalized(text: bytes | None) -> bytes:
     """Lower-case ASCII letters, digits and non-ASCII characters as words between single blanks."""
     return b" " + b" ".join((text or b"").lower().translate(_SEPARATORS).split()) + b" "
@@ -67,7 +81,7 @@ def resolve(found: list[Detection]) -> list[Detection]:
 
 def detect(words: bytes) -> list[Detection]:
     """Detections by all rules whose keyword stands in the normalized text, containment resolved."""
-    present = {k for k in _KEYWORDS if k in words}
+    present = {k for k in keywords() if k in words}
     if not present:
         return []
     found = [

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm import near_duplicates
-from starloom.llm.license_scan import scan_licenses
+from starloom.llm.license_names import FAMILIES
+from starloom.llm.license_scan import Detection, detect, normalized, resolve, rules, scan_licenses
 from starloom.llm.near_duplicates import group_near_duplicates
 from starloom.llm.packing import pack_documents
 from starloom.llm.personal_data import find_personal_data, mask_personal_data, pattern_spans
@@ -172,6 +173,32 @@ def test_licenses_by_phrase_and_rule(spark):
     assert found[3].n_words == 0 and not found[4].detections and found[4].score == 0
 
 
+def matches_of(pattern):
+    """All texts that a name pattern matches, with gaps left empty."""
+    part = re.search(r"\(\?:([^()]*)\)(\??)|\[([^]]*)\]|\.\{[^}]*\}|([^()])\?", pattern)
+    if not part:
+        return {pattern}
+    group, optional, letters, letter = part.groups()
+    choices = group.split("|") + [""] * bool(optional) if group is not None else list(letters or "") or [letter or "", ""]
+    return set().union(*(matches_of(pattern[: part.start()] + c + pattern[part.end() :]) for c in choices))
+
+
+def test_keywords_shut_out_no_license_name():
+    for pattern in [name for _, names in FAMILIES for name in names]:
+        for text in matches_of(pattern):
+            text = normalized(text.encode())
+            every = [Detection(*m.span(), r.label, r.priority, r.confidence) for r in rules() for m in r.pattern.finditer(text)]
+            assert every and detect(text) == resolve(every), text
+
+
+@pytest.mark.parametrize(
+    ("notice", "label"),
+    [("AGPLv3", "agpl-3"), ("FreeBSD License", "bsd-2"), ("0BSD", "0bsd"), ("Creative Commons Attribution-Non-Commercial", "cc-by-nc")],
+)
+def test_short_license_names_are_labelled(notice, label):
+    assert [d.label for d in detect(normalized(notice.encode()))] == [label]
+
+
 def test_best_matches_equal_sorting_all_products(spark):
     r = np.random.default_rng(4)
     vectors = np.round(r.normal(size=(300, 6)), 1)
