@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.license_names import FAMILIES, NOTICES
+from starloom.llm.license_identifiers import IDENTIFIERS
+from starloom.llm.license_names import FAMILIES, NOTICES, TEXTS
 
 
 class Rule(NamedTuple):
@@ -48,13 +49,15 @@ def keyword_of(name: str) -> bytes:
 
 @lru_cache(maxsize=1)
 def rules() -> tuple[Rule, ...]:
-    """One rule for each name of a family in each phrasing; earlier phrasings, then earlier families, come first."""
+    """One rule for each name of a family in each phrasing, then those of the license texts; earlier ones come first."""
     made = []
     for notice, confidence in NOTICES:
         for label, names in FAMILIES:
             for name in names:
                 pattern = re.compile(b"(?<= )" + notice.format(name=name).encode() + b"(?= )")
                 made.append(Rule(label, keyword_of(name), pattern, len(made), confidence))
+    for label, text in TEXTS:
+        made.append(Rule(label, keyword_of(text), re.compile(b"(?<= )" + text.encode() + b"(?= )"), len(made), 0.95))
     return tuple(made)
 
 
@@ -68,6 +71,24 @@ def normalized(text: bytes | None) -> bytes:
     return b" " + b" ".join((text or b"").lower().translate(_SEPARATORS).split()) + b" "
 
 
+_LABELS = {normalized(i.encode()).strip(): label for i, label in IDENTIFIERS.items()}
+_DECLARATION = re.compile(b"(?<= )spdx licen[sc]e identifier ")
+_IDENTIFIER = re.compile(b"(" + b"|".join(sorted(_LABELS, key=len, reverse=True)) + b")(?: only| or later)?(?= )")
+_JOINT = re.compile(b"(?: with(?: [^ ]+){1,8}?)? (?:and|or) ")
+
+
+def declared(words: bytes) -> Iterator[Detection]:
+    """Every license of each SPDX declaration, such as `MIT OR Apache-2.0`; these go before detections by rules."""
+    for declaration in _DECLARATION.finditer(words):
+        start, at = declaration.span()
+        while license_ := _IDENTIFIER.match(words, at):
+            yield Detection(start, license_.end(), _LABELS[license_[1]], -1, 1.0)
+            joint = _JOINT.match(words, license_.end())
+            if not joint:
+                break
+            start = at = joint.end()
+
+
 def resolve(found: list[Detection]) -> list[Detection]:
     """Drop detections that lie inside another of better priority or greater length; one of equal spans stays."""
     kept: list[Detection] = []
@@ -80,11 +101,12 @@ def resolve(found: list[Detection]) -> list[Detection]:
 
 
 def detect(words: bytes) -> list[Detection]:
-    """Detections by all rules whose keyword stands in the normalized text, containment resolved."""
+    """SPDX declarations and detections by all rules whose keyword stands in the normalized text, containment resolved."""
     present = {k for k in keywords() if k in words}
+    found = [*declared(words)] if b" spdx " in words else []
     if not present:
-        return []
-    found = [
+        return resolve(found)
+    found += [
         Detection(m.start(), m.end(), r.label, r.priority, r.confidence)
         for r in rules()
         if r.keyword in present
@@ -108,7 +130,7 @@ def scan_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row a document: the id, `n_words`, `phrases`, `detections` and `score`.
 
     `phrases` lists (word, label) for each place of a fixed phrase; `detections` lists (word, label,
-    confidence) of the signature rules, of which only those whose keyword occurs are tried and a
+    confidence) of SPDX declarations and of the signature rules, of which only those whose keyword occurs are tried; a
     detection inside a longer one is suppressed. `score` is the best confidence, 1 for a phrase and
     0 without any finding. Matching is on whole words, with A-Z read as a-z and other ASCII
     characters as separators.

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm import near_duplicates
-from starloom.llm.license_names import FAMILIES
+from starloom.llm.license_identifiers import IDENTIFIERS
+from starloom.llm.license_names import FAMILIES, TEXTS
 from starloom.llm.license_scan import Detection, detect, normalized, resolve, rules, scan_licenses
 from starloom.llm.near_duplicates import group_near_duplicates
 from starloom.llm.packing import pack_documents
@@ -184,7 +185,7 @@ def matches_of(pattern):
 
 
 def test_keywords_shut_out_no_license_name():
-    for pattern in [name for _, names in FAMILIES for name in names]:
+    for pattern in [name for _, names in FAMILIES for name in names] + [text for _, text in TEXTS]:
         for text in matches_of(pattern):
             text = normalized(text.encode())
             every = [Detection(*m.span(), r.label, r.priority, r.confidence) for r in rules() for m in r.pattern.finditer(text)]
@@ -199,6 +200,37 @@ def test_short_license_names_are_labelled(notice, label):
     assert [d.label for d in detect(normalized(notice.encode()))] == [label]
 
 
+def test_every_declared_identifier_is_labelled():
+    for identifier, label in IDENTIFIERS.items():
+        for suffix in ("", "-only", "-or-later"):
+            words = normalized(f"// SPDX-License-Identifier: {identifier}{suffix}\n int x;".encode())
+            assert [d.label for d in detect(words)] == [label], identifier
+    both = normalized(b"SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT")
+    assert [d.label for d in detect(both)] == ["gpl-2", "mit"]
+
+
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution. """
+
+
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy", "mit"),
+        ("CC BY 4.0", "cc-by"),
+        ("CC BY-SA 4.0", "cc-by-sa"),
+        ("https://creativecommons.org/licenses/by-nc/4.0/", "cc-by-nc"),
+        (BSD_TEXT + "THIS SOFTWARE IS PROVIDED", "bsd-2"),
+        (BSD_TEXT + "3. Neither the name of", "bsd-3"),
+        ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ],
+)
+def test_license_texts_are_labelled(text, label):
+    assert [d.label for d in detect(normalized(text.encode()))] == [label]
+
+
 def test_best_matches_equal_sorting_all_products(spark):
     r = np.random.default_rng(4)
     vectors = np.round(r.normal(size=(300, 6)), 1)
