@@ -56,16 +56,21 @@ def groups(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
         yield group
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes in each range, A-Z read as a-z."""
+    up, down = POWERS.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_LETTERS[_LOWER[data]] * up[: len(data)], out=sums[1:], dtype=np.uint64)
+    return mixed((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words (runs of other bytes than ASCII blanks, A-Z read as a-z) and the words of each text."""
-    data = _LOWER[np.frombuffer(b" ".join(texts) + b" ", np.uint8)]
+    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
     blank = _BLANKS[data]
     edges = np.flatnonzero(np.diff(blank, prepend=True))
     starts, ends = edges[::2], edges[1::2]
-    up, down = POWERS.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTERS[data] * up[: len(data)], out=sums[1:], dtype=np.uint64)
-    hashes = mixed((sums[ends] - sums[starts]) * down[starts])
+    hashes = range_hashes(data, starts, ends)
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm import near_duplicates
+from starloom.llm.credential_examples import EXAMPLES
 from starloom.llm.license_identifiers import IDENTIFIERS
 from starloom.llm.license_names import FAMILIES, TEXTS
 from starloom.llm.license_scan import Detection, detect, normalized, resolve, rules, scan_licenses
@@ -20,6 +21,7 @@ from starloom.llm.personal_data import find_personal_data, mask_personal_data, p
 from starloom.llm.quality_rules import apply_quality_rules
 from starloom.llm.quality_votes import score_by_neighbours
 from starloom.llm.repeated_passages import remove_repeated_passages
+from starloom.llm.sequence_model import SequenceModel, credential_spans
 from starloom.llm.source_mixing import mix_sources, repeat_by_rate
 from starloom.llm.token_counts import count_tokens
 from starloom.llm.vector_search import top_matches
@@ -166,6 +168,29 @@ def test_credentials_are_found_and_masked(spark):
     assert by_id(mask_personal_data(df))[1].text == 'é token = "<credential>", mail <email>'
 
 
+def test_credentials_in_usual_forms_are_found():
+    model = SequenceModel.trained(EXAMPLES)
+    texts = {  # all credentials are made up
+        "password: hunter2andmore99": "hunter2andmore99",
+        "API_KEY=7d793037a0760186574b0282f2f435e7": "7d793037a0760186574b0282f2f435e7",
+        "password = correcthorsebattery": "correcthorsebattery",
+        'log {"password":"blue:Moon=77x","id":5}': "blue:Moon=77x",
+        "AWS_SECRET_ACCESS_KEY=wJalrXUtnFEMI/K7MDENG": "wJalrXUtnFEMI/K7MDENG",
+        "Server=db1;Password=tr4vel=Light9;Port=5432": "tr4vel=Light9",
+        'token = "0A1B2C3D4E5F60718293A4B5C6D7E8F901234567"### and more': "0A1B2C3D4E5F60718293A4B5C6D7E8F901234567",
+        '{"key": "Description of the parts"}': None,
+        "pwd=12345678": "12345678",
+        "key = 42": None,
+        "token": None,
+        "= 7d793037a0760186574b0282f2f435e7": None,
+        "password: required": None,
+        "The key is responsibility, at 10:30 on 2024-01-05.": None,
+        "": None,
+    }
+    found = credential_spans(model, [t.encode() for t in texts])
+    assert {t: [t[s:e] for s, e in own] for t, own in zip(texts, found)} == {t: [c] if c else [] for t, c in texts.items()}
+
+
 def test_licenses_by_phrase_and_rule(spark):
     rows = [(1, "Under the MIT License."), (2, "licensed under the GNU General Public License, version 3"), (3, None), (4, "mit der Zeit")]
     found = by_id(scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
