@@ -9,13 +9,14 @@ repeated alone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.llm.jobs import LANGUAGE_SHARES, domain_sample, table, tokenizer_file, trusted_documents
 from starloom.llm.near_duplicates import group_near_duplicates
 from starloom.llm.packing import pack_documents
 from starloom.llm.personal_data import mask_personal_data
 from starloom.llm.quality_rules import apply_quality_rules
-from starloom.llm.source_mixing import mix_sources, repeat_by_rate
+from starloom.llm.source_mixing import repeat_to_targets
 from starloom.llm.tables import written
 
 
@@ -26,9 +27,11 @@ def drop_low_quality(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group."""
+    """One document of each near-duplicate group, once even if its row is repeated; all rows with a null id."""
     dropped = group_near_duplicates(documents).where("not kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    chosen = documents.join(dropped, "doc_id", "left_anti")
+    without_id = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return chosen.withColumn("without_id", without_id).dropDuplicates(["doc_id", "text", "without_id"]).select(*documents.columns)
 
 
 def mask_private(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +41,7 @@ def mask_private(spark: SparkSession, documents: DataFrame, folder: str) -> Data
 
 def mix_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Every document at least once, those of scarce languages more often, so that token shares meet their targets."""
-    rates = mix_sources(documents, domain_sample(documents), LANGUAGE_SHARES, least_rate=1.0)
-    return repeat_by_rate(documents, rates)
+    return repeat_to_targets(documents, domain_sample(documents), LANGUAGE_SHARES, least_rate=1.0)
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -30,9 +30,9 @@ def _word_evidence(labelled: DataFrame, text_col: str, label_col: str, domains:
 
 
 def domain_memberships(
-    documents: DataFrame, labelled: DataFrame, domains: list[str], id_col: str, text_col: str, label_col: str
+    documents: DataFrame, labelled: DataFrame, domains: list[str], carried: Column, text_col: str, label_col: str
 ) -> DataFrame:
-    """Columns `id`, `n_tokens` (words) and `membership`: each domain's posterior probability, in order."""
+    """Columns `carried`, `n_tokens` (words) and `membership`: each domain's posterior probability, in order."""
     evidence = _word_evidence(labelled, text_col, label_col, domains)
     hashed = let(F.transform(words(F.col(text_col)), lambda w: F.xxhash64(w)), lambda h: buckets(h, BUCKETS))
 
@@ -40,12 +40,12 @@ def domain_memberships(
         total = F.aggregate("features", F.lit(0.0), lambda s, b: s + F.get(ratios, b))
         return total / F.greatest(F.size("features"), F.lit(1))
 
-    parts = documents.select(F.col(id_col).alias("id"), hashed.alias("features")).select(
-        "id", F.size("features").cast("long").alias("n_tokens"), F.array(F.lit(0.0), *map(average, evidence)).alias("logs")
+    parts = documents.select(carried.alias("carried"), hashed.alias("features")).select(
+        "carried", F.size("features").cast("long").alias("n_tokens"), F.array(F.lit(0.0), *map(average, evidence)).alias("logs")
     )
     powers = F.transform("logs", lambda x: F.exp(SHARPNESS * (x - F.array_max("logs"))))
     share = let(powers, lambda p: F.transform(p, lambda x: x / F.aggregate(p, F.lit(0.0), lambda s, y: s + y)))
-    return parts.select("id", "n_tokens", share.alias("membership"))
+    return parts.select("carried", "n_tokens", share.alias("membership"))
 
 
 def fit_rates(members: DataFrame, targets: list[float], least_rate: float = 0.0) -> tuple[Column, list[float]]:
@@ -104,17 +104,33 @@ def mix_sources(
     """
     wanted = sum(targets.values())
     domains = list(targets)
-    members = written(domain_memberships(documents, labelled, domains, id_col, text_col, label_col), "members")
+    members = written(domain_memberships(documents, labelled, domains, F.col(id_col), text_col, label_col), "members")
     rate, _ = fit_rates(members, [targets[d] / wanted for d in domains], least_rate)
     named = F.map_from_arrays(F.array(*[F.lit(d) for d in domains]), F.col("membership"))
     rated = members.withColumn("rate", rate)  # reads the array that the map then replaces
-    return rated.select(F.col("id").alias(id_col), "n_tokens", named.alias("membership"), "rate")
+    return rated.select(F.col("carried").alias(id_col), "n_tokens", named.alias("membership"), "rate")
 
 
-def repeat_by_rate(documents: DataFrame, rates: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Each document as often as its rate says; the fraction is decided by a hash of the id, alike in every run."""
-    chance = F.pmod(F.xxhash64(F.col(id_col), F.lit("rate")), F.lit(1_000_000)) / 1_000_000
+def repeat_to_targets(
+    documents: DataFrame,
+    labelled: DataFrame,
+    targets: dict[str, float],
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "lang",
+    least_rate: float = 0.0,
+) -> DataFrame:
+    """Each row as often as its rate says, with its columns unchanged; rates are those of `mix_sources`.
+
+    A rate is computed on the row itself, so rows with a null or repeated id are taken like any other.
+    Its fraction is decided by a hash of the id and the text, alike in every run.
+    """
+    wanted = sum(targets.values())
+    domains = list(targets)
+    rows = domain_memberships(documents, labelled, domains, F.struct(*documents.columns), text_col, label_col)
+    members = written(rows.select("n_tokens", "membership"), "members")
+    rate, _ = fit_rates(members, [targets[d] / wanted for d in domains], least_rate)
+    chance = F.pmod(F.xxhash64(f"carried.{id_col}", f"carried.{text_col}", F.lit("rate")), F.lit(1_000_000)) / 1_000_000
     times = (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
-    joined = documents.join(rates.select(id_col, times.alias("times_taken")), id_col)
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("times_taken")))
-    return joined.withColumn("copy_taken", copies).select(*documents.columns)
+    copies = F.explode(F.array_repeat(F.lit(0), times))
+    return rows.select("carried", rate.alias("rate")).select("carried", copies).select("carried.*")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from starloom.llm import near_duplicates
 from starloom.llm.credential_examples import EXAMPLES
 from starloom.llm.license_identifiers import IDENTIFIERS
@@ -22,7 +23,7 @@ from starloom.llm.quality_rules import apply_quality_rules
 from starloom.llm.quality_votes import score_by_neighbours
 from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.llm.sequence_model import SequenceModel, credential_spans
-from starloom.llm.source_mixing import mix_sources, repeat_by_rate
+from starloom.llm.source_mixing import mix_sources, repeat_to_targets
 from starloom.llm.token_counts import count_tokens
 from starloom.llm.vector_search import top_matches
 
@@ -285,10 +286,23 @@ def test_rates_bring_domains_to_their_targets(spark):
         taken["p" if r.doc_id % 4 else "q"] += r.rate * r.n_tokens
         assert r.rate >= 0
     assert abs(taken["p"] - taken["q"]) < 0.05 * sum(taken.values())
-    copies = repeat_by_rate(df, mix_sources(df, df, {"p": 0.5, "q": 0.5}, least_rate=1.0)).groupBy("doc_id").count()
+    copies = repeat_to_targets(df, df, {"p": 0.5, "q": 0.5}, least_rate=1.0).groupBy("doc_id").count()
     assert copies.count() == 401
 
 
+def test_mixing_takes_rows_with_null_and_repeated_ids_like_others(spark):
+    rows = [(None, words(30, 1), "p"), (None, words(30, 2), "p")] + [(7, words(30, 3), "p")] * 5 + [(8, None, "p")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    taken = repeat_to_targets(df, df, {"p": 1.0}, least_rate=1.0)
+    assert sorted(map(str, taken.collect())) == sorted(map(str, df.collect()))
+
+
+def test_deduplication_keeps_one_of_repeated_rows_and_all_without_id(spark):
+    rows = [(None, words(30, 1), "p"), (None, words(30, 1), "p")] + [(7, words(30, 3), "p")] * 3 + [(9, words(30, 3), "p"), (8, None, "p")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(str(r.doc_id) for r in drop_near_duplicates(spark, df, "").collect()) == ["7", "8", "None", "None"]
+
+
 def test_empty_tables_give_empty_results(documents, spark, tokenizer_dir):
     none = documents.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
