@@ -15,7 +15,8 @@ from starloom.llm.tables import written
 
 #: Permutations; each gives two values of the signature, its least and its greatest.
 PERMUTATIONS = 64
-#: Signature values that documents must share to meet in a band; a pair at similarity 0.75 misses all 32 bands once in 180,000.
+#: Signature values that documents must share to meet in a band; a pair at similarity 0.75 misses all 32 bands once in 180,000,
+#: and once in 10,000 if the texts have only 3 and 4 shingles.
 BAND_ROWS = 4
 #: Neighbours in a band, ordered by another part of the signature, that are looked at to find good partners early.
 NEIGHBOURS = 3
