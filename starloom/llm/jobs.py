@@ -11,22 +11,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.byte_pairs import decode_ids, encode_texts
 from starloom.llm.license_scan import scan_licenses
 from starloom.llm.near_duplicates import group_near_duplicates
 from starloom.llm.packing import pack_documents
 from starloom.llm.personal_data import KINDS, find_personal_data
 from starloom.llm.quality_rules import apply_quality_rules
 from starloom.llm.quality_votes import score_by_neighbours
+from starloom.llm.ranked_search import rank_documents
 from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.llm.source_mixing import mix_sources
 from starloom.llm.token_counts import count_tokens
 from starloom.llm.vector_search import top_matches
+from starloom.llm.vectors import scaled
+from starloom.llm.whitening import whiten
 from starloom.llm.word_columns import labelled_sample
 
 #: Labelled documents that a model is fitted to, at most.
 MOST_TRUSTED, MOST_LABELLED = 20_000, 4_000
 #: Wanted shares of tokens by language.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+#: How the vocabularies of ranks split a text into pre-tokens.
+RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -141,3 +147,36 @@ def source_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling rate of each document that brings the languages to their wanted shares of tokens."""
     documents = table(spark, folder, "documents")
     return mix_sources(documents, domain_sample(documents), LANGUAGE_SHARES)
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of each document by a vocabulary for many languages, as a count and digests of the ids and of their decoding."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = encode_texts(table(spark, folder, "documents").select("doc_id", "text"), ranks, RANKS_PATTERN)
+    return decode_ids(encoded, ranks).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their terms."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest principal components of each vector at unit variance, one row for each."""
+    entries = F.transform(scaled(F.col("embedding"), 64), lambda x: x + 1_000_000)
+    whitened = whiten(table(spark, folder, "embeddings").select("vec_id", entries.alias("x")), "x")
+    rows = whitened.select("*", F.posexplode("whitened").alias("place", "value"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).cast("int").alias("component"),
+        "n",
+        F.col("deviation").cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get("explained", "place").alias("explained"),
+        "identity_error",
+    )
