@@ -94,7 +94,10 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
 
 
 def mask_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with each found span replaced by its kind in angle brackets; overlapping spans become one."""
+    """The documents with each found span replaced by its kind in angle brackets; overlapping spans become one.
+
+    All other columns, whatever their names, are returned unchanged.
+    """
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -111,4 +114,6 @@ def mask_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
             out.append("".join(parts) + text[done:])
         return pd.Series(out, dtype=object)
 
-    return find_personal_data(documents, id_col, text_col).withColumn(text_col, masked(text_col, "pii_spans")).drop("pii_spans")
+    rows = find_personal_data(documents.select(F.col(text_col).alias("text"), F.struct(*documents.columns).alias("carried")))
+    kept = [F.col("carried").getField(c).alias(c) if c != text_col else masked("text", "pii_spans").alias(c) for c in documents.columns]
+    return rows.select(*kept)

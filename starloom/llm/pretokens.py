@@ -19,7 +19,8 @@ KEEPS_BLANKS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(
 DROPS_BLANKS = r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+"
 
 _ODD = re.compile(r"[^\t\n\r\x20-\x7e\xc0-\xd6\xd8-\xf6\xf8-\xff]|  ")
-_MOST_KEPT = 500_000
+#: Words, and parts of words, that an encoder remembers: some 100 MB in all.
+_MOST_KEPT = 200_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -60,16 +61,23 @@ class WordEncoder(dict):
         self.find = re.compile(KEEPS_BLANKS if keeps_blanks else DROPS_BLANKS).findall
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
+    def _merged(self, text: str):
+        return self.value([t.id for t in self.tokenizer.model.tokenize(as_byte_letters(text))])
+
     def _pretoken(self, text: str):
         found = self.pretokens.get(text)
         if found is None:
-            found = self.value([t.id for t in self.tokenizer.model.tokenize(as_byte_letters(text))])
+            found = self._merged(text)
             if len(self.pretokens) < self.most_pretokens:
                 self.pretokens[text] = found
         return found
 
     def _word(self, text: str):
-        return self.join(map(self._pretoken, self.find(text)))
+        parts = self.find(text)
+        if len(parts) == 1:  # the word itself is kept, so its only pre-token need not be
+            found = self.pretokens.get(parts[0])
+            return self._merged(parts[0]) if found is None else found
+        return self.join(map(self._pretoken, parts))
 
     def __missing__(self, word: str):
         found = self._word(" " + word if self.keeps_blanks else word)

@@ -23,8 +23,8 @@ GROUP_BYTES = 1 << 16
 BLOCK_CELLS = 1 << 23
 #: Rows in a leaf of each tree.
 ITEM_LEAF, DOCUMENT_LEAF = 8, 32
-#: Documents searched first, so that all tasks start from scores that the results are sure to reach.
-FIRST_DOCUMENTS = 20_000
+#: Share of the documents searched first, so that all tasks start from scores that the results are sure to reach.
+FIRST_SHARE = 1 / 32
 #: Parts into which an item's candidates are dealt before its best are chosen.
 PARTS = 256
 
@@ -240,18 +240,16 @@ def _one_pass(documents: DataFrame, asked: list, k: int) -> DataFrame | None:
     weight = np.array([math.floor(1000 * math.log((2 * total + 2) / (2 * n + 1))) for n in holding.tolist()])
     groups = item_groups(found, [len(r["text"] or b"") for r in asked], weight)
 
-    def best(rows: DataFrame, least: np.ndarray) -> DataFrame:
-        return best_documents(rows, groups, total, words, least, k)
-
-    # The kth score among any documents is one that the kth result of all documents reaches.
-    least = np.ones(len(asked), np.int64)
-    first = best(counts.limit(FIRST_DOCUMENTS), least).groupBy("item").agg(F.count("*").alias("n"), F.min("score").alias("s"))
-    for item, _, score in first.where(F.col("n") == k).collect():
-        least[item] = score
-
     def top(rows: DataFrame, *within: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("item", *within).orderBy(F.desc("score"), "doc"))
         return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
-    parts = best(counts, least).withColumn("part", F.spark_partition_id() % PARTS)
-    return top(top(parts, "part").drop("rank"))
+    def ranked(rows: DataFrame, least: np.ndarray) -> DataFrame:
+        parts = best_documents(rows, groups, total, words, least, k).withColumn("part", F.spark_partition_id() % PARTS)
+        return top(top(parts, "part").drop("rank"))
+
+    # The kth score among any documents is one that the kth result of all documents reaches.
+    least = np.ones(len(asked), np.int64)
+    for row in ranked(counts.sample(FIRST_SHARE, seed=1), least).where(F.col("rank") == k).collect():
+        least[row["item"]] = row["score"]
+    return ranked(counts, least)

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.vectors import common_width, scaled
+
 #: Vectors searched together by one task; every query meets every such block once.
 BLOCK = 1 << 15
 #: Queries that a task answers together.
@@ -69,13 +71,6 @@ def _arithmetic(a: np.ndarray, b: np.ndarray) -> type:
     return np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
 
 
-def scaled(vector: Column, factor: int) -> Column:
-    """floor(factor * x) of each component as a whole number; null if any component is null or not finite."""
-    values = F.transform(vector, lambda x: x.cast("double"))
-    fine = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.when(fine, F.transform(values, lambda x: F.floor(x * factor)))
-
-
 def top_matches(
     vectors: DataFrame, is_query: Column, k: int = 20, factor: int = 64, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -87,7 +82,7 @@ def top_matches(
     exact, with ties to the smaller id.
 
     A row whose vector is null or holds a null or non-finite component takes no part, nor does one
-    with a null id or with fewer components than the longest. Of rows with one id, the least
+    with a null id or with another number of components than most vectors have. Of rows with one id, the least
     vector counts. Sums beyond 64 bits wrap around.
     """
     whole = scaled(F.col(vector_col), factor)
@@ -98,9 +93,9 @@ def top_matches(
         .agg(F.min(F.struct("v", "q")).alias("r"))
         .select("id", "r.v", "r.q")
     )
-    size = rows.agg(F.count("*").alias("n"), F.count_if("q").alias("q"), F.max(F.size("v")).alias("width")).first()
+    rows = rows.where(F.size("v") == common_width(rows, "v"))
+    size = rows.agg(F.count("*").alias("n"), F.count_if("q").alias("q")).first()
     blocks, parts = -(-size["n"] // BLOCK) or 1, -(-size["q"] // QUERIES) or 1
-    rows = rows.where(F.size("v") == (size["width"] or 0))
     id_type = rows.schema["id"].dataType.simpleString()
 
     def place(n: int, seed: int) -> Column:

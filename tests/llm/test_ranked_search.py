@@ -48,7 +48,7 @@ def _rows(n):
 
 
 def test_equals_a_comparison_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(ranked_search, "FIRST_DOCUMENTS", 40)
+    monkeypatch.setattr(ranked_search, "FIRST_SHARE", 0.5)
     documents, items = _rows(400)
     rows = spark.createDataFrame([(d, t, 1) for d, t in documents], "doc_id long, text string, score int").repartition(5)
     found = rank_documents(rows, spark.createDataFrame(items, "item_id long, text string"), k=7)
