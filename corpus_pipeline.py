@@ -22,16 +22,18 @@ from starloom.llm.tables import written
 
 def drop_low_quality(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = apply_quality_rules(documents, trusted_documents(spark, folder))
-    return judged.where("kept").select(*documents.columns)
+    carried = documents.select("doc_id", "text", F.struct(*documents.columns).alias("carried"))
+    judged = apply_quality_rules(carried, trusted_documents(spark, folder))
+    return judged.where("kept").select("carried.*")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group, once even if its row is repeated; all rows with a null id."""
     dropped = group_near_duplicates(documents).where("not kept").select("doc_id")
-    chosen = documents.join(dropped, "doc_id", "left_anti")
-    without_id = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return chosen.withColumn("without_id", without_id).dropDuplicates(["doc_id", "text", "without_id"]).select(*documents.columns)
+    chosen = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    repeated = documents.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    alone = chosen.join(repeated, "doc_id", "left_anti").select(*documents.columns)
+    return alone.union(chosen.join(repeated, "doc_id", "left_semi").select(*documents.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def mask_private(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
