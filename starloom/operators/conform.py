@@ -72,10 +72,17 @@ def require_not_null(df: DataFrame, columns, what: str = "") -> DataFrame:
     return df.withColumns(checked) if checked else df
 
 
-def apply_defaults(df: DataFrame, spec: EntitySpec, load_ts, active: bool = True) -> DataFrame:
-    """Fill the audit columns the caller omitted from their defaults: ``active_flag``
-    (TRUE unless ``active`` says otherwise) and both timestamps from the load time.
-    Columns already present, including explicit NULLs, are kept."""
+def require_widths(df: DataFrame, widths: dict[str, int], what: str = "") -> DataFrame:
+    """Fail on a text longer than its column's width, counting characters."""
+    checked = {
+        c: F.when(F.length(c) > width, F.raise_error(F.lit(f"{what}{c} is longer than {width} characters"))).otherwise(F.col(c))
+        for c, width in widths.items()
+    }
+    return df.withColumns(checked) if checked else df
+
+
+def audit_defaults(load_ts, active: bool = True) -> dict[str, Column]:
+    """What the audit columns hold where an insert does not name them: ``active_flag`` TRUE
+    unless ``active`` says otherwise, and both timestamps the load time."""
     ts = load_ts if isinstance(load_ts, Column) else load_timestamp(load_ts)
-    defaults = {"active_flag": F.lit(active), "created_at": ts, "updated_at": ts}
-    return df.withColumns({k: v for k, v in defaults.items() if k not in df.columns})
+    return {"active_flag": F.lit(active), "created_at": ts, "updated_at": ts}

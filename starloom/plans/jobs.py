@@ -524,3 +524,100 @@ def seed_source_database(spark: SparkSession, source_dir: str) -> DataFrame:
 
     wh = warehouse(spark, source_dir).child("seeded")
     return seed(wh, _source_tables(spark, source_dir), SOURCE_ENTITIES)
+
+
+# --------------------------------------------------------------------------- appended fact and key audits
+def append_staged_sales_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The store-product-month fact with the new sales of every staged file inserted; files
+    with a sale that lacks a key or a month are refused whole."""
+    from starloom.plans.fact_appends import FACT, insert_staged_sales
+    from starloom.retail import SALES
+
+    base = warehouse(spark, source_dir)
+    ensure_loaded(base, LOAD_TS, FACT)
+    stores = incremental_warehouse(spark, source_dir, "store").read("tgt", "store")
+    products = incremental_warehouse(spark, source_dir, "product").read("tgt", "product")
+    wh = base.child("inserts")
+    if not wh.exists("fact", FACT):
+        wh.replace("fact", FACT, base.read("fact", FACT), version=1)
+    return insert_staged_sales(wh, parsed_staged(spark, source_dir, "sales"), base.source(SALES), stores, products)
+
+
+def audit_warehouse_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every key declared for the location hierarchy and the store-product-month fact, with the
+    rows checked, those with a NULL and those that violate it."""
+    from starloom.operators.audits import audit_key
+
+    sources = _source_tables(spark, source_dir)
+    tables = {"location_hierarchy": derive_location_hierarchy(spark, source_dir),
+              "store_product_month_fact": append_staged_sales_to_fact(spark, source_dir)}
+    targets = {e: incremental_warehouse(spark, source_dir, e).read("tgt", e) for e in ("store", "product")}
+    keys = [
+        ("location_hierarchy", ["location_id"], None, None),
+        *[("location_hierarchy", [f"{e}_id"], sources[e], "id") for e in ("store", "region", "country")],
+        ("store_product_month_fact", ["store_key", "product_key", "year_month"], None, None),
+        *[("store_product_month_fact", [f"{e}_key"], targets[e], f"{e}_key") for e in ("store", "product")],
+    ]
+    out = None
+    for table, columns, parent, pk in keys:
+        part = audit_key(tables[table], columns, parent, pk or "id").select(
+            F.lit(table).alias("table_name"), F.lit("foreign" if pk else "primary").alias("key_kind"),
+            F.lit(",".join(columns)).alias("key_columns"), "rows_checked", "null_rows", "violating_rows")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# --------------------------------------------------------------------------- history and analyses
+def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each product's name and subcategory with its period of validity."""
+    from starloom.operators.history import version_history
+
+    wh = _stage_wh(spark, source_dir)
+    if not wh.exists("hist", "product"):
+        columns = ["subcategory_id", "product_desc"]
+        history = version_history(wh.source(ENTITIES["product"]), parsed_staged(spark, source_dir, "product"), columns, "first_staged_at")
+        wh.replace("hist", "product", history)
+    return wh.read("hist", "product")
+
+
+def subcategory_sales_as_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales per subcategory as products were classified when sold, and as they are now."""
+    from starloom.plans.sales_analysis import subcategory_sales
+
+    return subcategory_sales(incremental_load_sales(spark, source_dir), product_history(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products that customers most often buy on the same day as each product."""
+    from starloom.plans.sales_analysis import bought_together
+
+    return bought_together(warehouse(spark, source_dir).source(ENTITIES["sales"]))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month bought in later months, and for how much."""
+    from starloom.plans.sales_analysis import customer_retention as retention
+
+    return retention(warehouse(spark, source_dir).source(ENTITIES["sales"]))
+
+
+#: The last year whose sales are complete; forecasts are proved on it and made for the year after.
+LAST_SALES_YEAR = 2024
+
+
+def forecast_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each store's monthly sales forecast for the coming year, and for the last known one as proof."""
+    from starloom.plans.forecasts import proved_forecast, store_months
+
+    wh = warehouse(spark, source_dir)
+    months = wh.replace("tmp", "store_months", store_months(wh.source(ENTITIES["sales"])))
+    return proved_forecast(months, LAST_SALES_YEAR)
+
+
+def backfill_late_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales target with customer keys for sales that were loaded before their customer."""
+    from starloom.plans.sales_analysis import backfill_customers
+
+    inc = incremental_warehouse(spark, source_dir, "sales")
+    filled = inc.child("backfilled")
+    return filled.replace("tgt", "sales", backfill_customers(incremental_load_sales(spark, source_dir), inc.read("tgt", "customer")))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.conform import require_not_null, require_widths
 from starloom.specs import EntitySpec
 from starloom.warehouse import Warehouse
 
@@ -20,16 +21,28 @@ def violations(df: DataFrame, spec: EntitySpec) -> DataFrame:
     return df.where(bad)
 
 
-def append_rows(wh: Warehouse, layer: str, spec: EntitySpec, df: DataFrame) -> DataFrame:
-    """Insert rows into a table, by column name; omitted columns are NULL."""
-    cols = [
-        (F.col(c.name) if c.name in df.columns else F.lit(None)).cast(c.spark_type).alias(c.name)
-        for c in spec.columns
-    ]
-    new = df.select(*cols)
-    if wh.exists(layer, spec.name):
-        new = wh.read(layer, spec.name).select(*spec.column_names).unionByName(new)
-    return wh.replace(layer, spec.name, new)
+def append_rows(
+    wh: Warehouse, layer: str, name: str, df: DataFrame, label: str, *,
+    not_null=(), widths: dict[str, int] | None = None, defaults: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Insert rows into an existing table, by column name, and return the table.
+
+    Columns that ``df`` omits take their value in ``defaults``, or NULL; columns it names keep
+    their values, NULLs included. One NULL in a column of ``not_null`` or one text longer than
+    its width refuses the whole insert, which then leaves the table as it was. Earlier files
+    of the table stay as they are, and an insert repeated under its ``label`` adds nothing.
+    """
+    schema = wh.read(layer, name).schema
+    unknown = set(df.columns) - set(schema.names)
+    if unknown:
+        raise ValueError(f"{layer}/{name} has no column {', '.join(sorted(unknown))}")
+    defaults = defaults or {}
+    rows = df.select(*[
+        (F.col(f.name) if f.name in df.columns else defaults.get(f.name, F.lit(None))).cast(f.dataType).alias(f.name)
+        for f in schema
+    ])
+    rows = require_widths(require_not_null(rows, not_null, f"{name}."), widths or {}, f"{name}.")
+    return wh.append(layer, name, rows, label)
 
 
 def seed_source_database(wh: Warehouse, tables: dict[str, DataFrame], specs) -> DataFrame:

@@ -3,7 +3,8 @@ small ledger of finished work so that jobs resume after a stop.
 
 Layout under ``root``::
 
-    <layer>/<table>/v000001/   one Parquet data set per table version
+    <layer>/<table>/v000001/           one Parquet data set per table version
+    <layer>/<table>/v000001+<label>.*/ rows added to that version later
     _ledger/<name>/<entry>.json
 
 A table's current version is its highest-numbered version directory holding Spark's
@@ -17,17 +18,19 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{6})$")
+_ADDITION = re.compile(r"^v(\d{6})\+([A-Za-z0-9_-]+)\.[0-9a-f]+$")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    A value set only as a session setting is also applied to the SparkContext, so that
+    Only a local session may do without one: it then gets a new temporary folder. A value set only as a session setting is also applied to the SparkContext, so that
     ``DataFrame.checkpoint()`` writes there too.
     """
     sc = spark.sparkContext
@@ -36,6 +39,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     root = root or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder the cluster can reach"
@@ -95,7 +101,30 @@ class Warehouse:
         path = self.current_path(layer, name)
         if path is None:
             raise FileNotFoundError(f"no table {layer}/{name} under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(path, *self.additions(layer, name).values())
+
+    def additions(self, layer: str, name: str) -> dict[str, str]:
+        """Label and path of every committed addition to the current version of a table."""
+        version = self.current_version(layer, name)
+        out: dict[str, str] = {}
+        for st in self._fs.listStatus(self._Path(self.table_dir(layer, name))):
+            m = _ADDITION.match(st.getPath().getName())
+            if m and int(m.group(1)) == version and self._fs.exists(self._Path(st.getPath(), "_SUCCESS")):
+                path = st.getPath().toString()
+                out[m.group(2)] = min(path, out.get(m.group(2), path))
+        return out
+
+    def append(self, layer: str, name: str, df: DataFrame, label: str) -> DataFrame:
+        """Add rows to a table without touching its earlier files, and return the table.
+
+        The rows appear together once their write commits, or not at all. An addition that is
+        there already under the same ``label`` is not made again, so a job can be repeated.
+        """
+        if label not in self.additions(layer, name):
+            version = self.current_version(layer, name)
+            df.write.mode("errorifexists").parquet(
+                f"{self.table_dir(layer, name)}/v{version:06d}+{label}.{uuid.uuid4().hex}")
+        return self.read(layer, name)
 
     def fingerprint(self, tables) -> str:
         """A digest of the names, sizes and change times of the files of source tables."""
