@@ -1,91 +1,34 @@
 """Dense surrogate keys at scale.
 
-Rows are numbered 1..n (or from any start) in a total order without moving all rows into
-one partition:
-
-1. a bounded sample of the order columns gives bucket bounds, frozen as literals, so
-   each row's bucket is a pure function of its values (a binary search);
-2. ``row_number()`` runs in a window partitioned by bucket;
-3. each bucket's offset is the running total of the bucket row counts, a map-side
-   aggregate whose result (one row per bucket) is broadcast back.
-
-Rows equal in every order column are interchangeable; a tie-break tag taken from the input
-order spreads such rows over buckets, so even one row repeated a billion times does not
-land in one task. Feed the operator a materialized table (a scan), so the tag is the same
-if a task is recomputed.
+Rows are numbered 1..n (or from any start) in a total order without moving all rows into one
+task: Spark deals them into ranges of that order and sorts each range, so a row's number is the
+count of rows in earlier ranges plus its place in its own. The dealt rows are checkpointed to
+``spark.checkpoint.dir`` with their places, which freezes the ranges: counts and numbers read the
+same rows, also after a lost executor.
+
+Rows equal in every order column are interchangeable; a tag taken from the input order spreads
+them, so even one row repeated a billion times does not land in one range.
 """
 
 from __future__ import annotations
 
-import base64
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_TIE, _BUCKET, _RN = "_key_tie", "_key_bucket", "_key_rn"
-_COUNT, _OFFSET = "_key_count", "_key_offset"
-
-ROWS_PER_BUCKET = 4_000_000
-MAX_BUCKETS = 16384
-SAMPLES_PER_BUCKET = 64
-MAX_SAMPLE = 400_000
-CASE_BUCKETS = 256
-
-
-def _sql_literal(value, dtype) -> str:
-    """SQL text of one bound value of type ``dtype``; text goes through base64 so that no
-    character needs escaping."""
-    t = dtype.simpleString()
-    if value is None:
-        return f"CAST(NULL AS {t})"
-    if t == "string":
-        return f"CAST(unbase64('{base64.b64encode(value.encode('utf-8')).decode('ascii')}') AS STRING)"
-    if t == "timestamp_ntz":
-        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
-    if t == "date":
-        return f"DATE '{value.isoformat()}'"
-    if t == "boolean":
-        return "TRUE" if value else "FALSE"
-    return f"CAST('{value}' AS {t})"
-
+_TIE, _RANGE, _PLACE, _BEFORE = "_key_tie", "_key_range", "_key_place", "_key_before"
+#: Spark's increasing ids hold the partition above this bit and count its rows below.
+_ROW_BITS = (1 << 33) - 1
 
-def _sort_key(row) -> tuple:
-    return tuple((v is not None, v if v is not None else 0) for v in row)
 
-
-def _count_below(tup: str, bound_at, n: int) -> str:
-    """SQL for the number of the ``n`` sorted bounds strictly below ``tup``: a binary
-    search in nested CASEs; ``bound_at(i)`` is the SQL of the i-th bound (0-based)."""
-
-    def search(lo: int, hi: int) -> str:
-        if lo == hi:
-            return str(lo)
-        mid = (lo + hi) // 2
-        return f"CASE WHEN {tup} > {bound_at(mid)} THEN {search(mid + 1, hi)} ELSE {search(lo, mid)} END"
-
-    return search(0, n)
-
-
-def _bucket_columns(df: DataFrame, tup: str, bounds: list[str]) -> DataFrame:
-    """``df`` with ``_key_bucket``: a number that grows with ``tup`` and changes only at
-    bounds. Few bounds: one nested CASE. Many: the bounds are cut into groups of about
-    sqrt(n); a CASE over each group's last bound picks the group, then a CASE over
-    positions of that group's array literal counts within it. Both stay small enough to
-    be compiled, and each is one SQL expression. Bucket numbers may skip values; only
-    their order matters."""
-    n = len(bounds)
-    if n < CASE_BUCKETS:
-        return df.withColumn(_BUCKET, F.expr(_count_below(tup, lambda i: bounds[i], n)))
-    m = math.ceil(math.sqrt(n))
-    groups = [bounds[i:i + m] for i in range(0, n, m)]
-    groups = [g + [g[-1]] * (m - len(g)) for g in groups]
-    lasts = [g[-1] for g in groups]
-    table = "array(" + ", ".join("array(" + ", ".join(g) + ")" for g in groups) + ")"
-    df = df.withColumn("_key_group", F.expr(_count_below(tup, lambda i: lasts[i], len(lasts))))
-    df = df.withColumn("_key_group_bounds", F.expr(f"try_element_at({table}, _key_group + 1)"))
-    fine = _count_below(tup, lambda i: f"element_at(_key_group_bounds, {i + 1})", m)
-    return df.withColumn(_BUCKET, F.expr(f"_key_group * {m} + {fine}")).drop("_key_group", "_key_group_bounds")
+def place_in_order(df: DataFrame, columns, partitions: int | None = None) -> DataFrame:
+    """``df`` dealt into ranges of ``columns`` (NULLs first), with each row's range and its place there from 0."""
+    order = [F.col(c).asc_nulls_first() for c in (*columns, _TIE)]
+    dealt = df.withColumn(_TIE, F.monotonically_increasing_id())
+    dealt = dealt.repartitionByRange(partitions, *order) if partitions else dealt.repartitionByRange(*order)
+    placed = dealt.sortWithinPartitions(*order).withColumns({
+        _RANGE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)),
+    })
+    return placed.drop(_TIE).checkpoint()
 
 
 def assign_surrogate_keys(
@@ -95,61 +38,23 @@ def assign_surrogate_keys(
     *,
     partition_by=(),
     start: int | Column = 1,
-    buckets: int | None = None,
-    seed: int = 17,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``key`` (first column): dense numbers in ascending ``order_by`` (NULLs first,
     text by code point), starting at ``start`` within each ``partition_by`` group.
 
     ``start`` may be a column of the input, for example a group's previous maximum + 1.
-    ``buckets`` overrides the number of range buckets (by default one per four million
-    rows).
+    ``partitions`` is the number of ranges; by default Spark's shuffle settings decide.
     """
     groups = list(partition_by)
-    cols = [*groups, *list(order_by)]
-    tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
-    types = {f.name: f.dataType for f in tagged.schema.fields}
-    names = [*cols, _TIE]
-    tup = "named_struct(" + ", ".join(f"'{c}', `{c}`" for c in names) + ")"
-
-    if buckets is None:
-        total = df.count()
-        buckets = min(MAX_BUCKETS, max(1, math.ceil(total / ROWS_PER_BUCKET)))
-    else:
-        total = None
-    if buckets > 1:
-        total = total if total is not None else df.count()
-        fraction = min(1.0, min(buckets * SAMPLES_PER_BUCKET, MAX_SAMPLE) / max(total, 1))
-        sample = [tuple(r) for r in tagged.select(*cols, _TIE).sample(False, fraction, seed).collect()]
-        sample.sort(key=_sort_key)
-        picks = sorted({sample[(i * len(sample)) // buckets] for i in range(1, buckets)}, key=_sort_key) if sample else []
-        bounds = [
-            "named_struct(" + ", ".join(f"'{c}', {_sql_literal(v, types[c])}" for v, c in zip(row, names)) + ")"
-            for row in picks
-        ]
-        bucketed = _bucket_columns(tagged, tup, bounds) if bounds else tagged.withColumn(_BUCKET, F.lit(0))
-    else:
-        bucketed = tagged.withColumn(_BUCKET, F.lit(0))
+    placed = place_in_order(df, [*groups, *order_by], partitions)
+    sizes = placed.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_key_size"))
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)  # one row a range
+    offsets = sizes.select(_RANGE, F.coalesce(F.sum("_key_size").over(before), F.lit(0)).alias(_BEFORE))
+    numbered = placed.join(F.broadcast(offsets), _RANGE).withColumn(_PLACE, F.col(_PLACE) + F.col(_BEFORE))
+    if groups:
+        firsts = numbered.groupBy(*[F.col(g).alias(f"_key_group_{i}") for i, g in enumerate(groups)]).agg(F.min(_PLACE).alias("_key_first"))
+        same = [F.col(g).eqNullSafe(F.col(f"_key_group_{i}")) for i, g in enumerate(groups)]
+        numbered = numbered.join(firsts, same).withColumn(_PLACE, F.col(_PLACE) - F.col("_key_first"))
     first = start if isinstance(start, Column) else F.lit(start)
-    w = Window.partitionBy(_BUCKET, *groups).orderBy(
-        *[F.col(c).asc_nulls_first() for c in order_by], F.col(_TIE)
-    )
-    numbered = bucketed.withColumn(_RN, F.row_number().over(w))
-    if buckets <= 1:
-        # One bucket: every group starts at offset zero, no counts needed.
-        return numbered.select((F.col(_RN).cast("bigint") - 1 + first).alias(key), *df.columns)
-
-    counts = bucketed.groupBy(_BUCKET, *groups).agg(F.count(F.lit(1)).alias(_COUNT))
-    before = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    renamed = {g: f"_key_group_{i}" for i, g in enumerate(groups)}
-    offsets = counts.select(
-        F.col(_BUCKET).alias("_key_stat_bucket"),
-        *[F.col(g).alias(renamed[g]) for g in groups],
-        F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET),
-    )
-    cond = [F.col(_BUCKET) == F.col("_key_stat_bucket")] + [
-        F.col(g).eqNullSafe(F.col(renamed[g])) for g in groups
-    ]
-    joined = numbered.join(F.broadcast(offsets), cond, "inner")
-    number = (F.col(_RN) + F.col(_OFFSET) - 1).cast("bigint") + first
-    return joined.select(number.alias(key), *df.columns)
+    return numbered.select((F.col(_PLACE) + first).cast("bigint").alias(key), *df.columns)
