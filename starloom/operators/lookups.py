@@ -20,9 +20,6 @@ def _parent_side(parent_target: DataFrame, parent: Parent) -> DataFrame:
     )
 
 
-NULL_SPREAD = 64
-
-
 def lookup_parent_key(
     stg: DataFrame, parent_target: DataFrame, parent: Parent, how: str | None = None,
     strict: bool = True,
@@ -36,18 +33,17 @@ def lookup_parent_key(
 
     A NULL reference never matches, yet a shuffled outer join would hash every such row
     into one task (a fifth of all sales have no customer). The join therefore also keys on
-    the reference again, replaced for a NULL reference by one of ``NULL_SPREAD`` spread
-    values taken from a hash of the row.
+    the reference again, replaced for a NULL reference by a hash of the row.
     """
     how = how or ("inner" if parent.on_missing == "drop" else "left")
     side = _parent_side(parent_target, parent)
     fk = F.col(parent.fk)
-    spread = F.coalesce(fk, -1 - F.pmod(F.xxhash64(*[F.col(c) for c in stg.columns]), F.lit(NULL_SPREAD)))
+    spread = F.coalesce(fk, F.xxhash64(*[F.col(c) for c in stg.columns]))
     child = stg.withColumn("_child_spread", spread) if how != "inner" else stg
     cond = child[parent.fk] == side["_parent_id"]
     if how != "inner":
-        # A second key equal to the reference where there is one, and a spread value where
-        # it is NULL, so both keys hash NULL references over NULL_SPREAD partitions.
+        # A second key equal to the reference where there is one, and the row's hash where it
+        # is NULL, so that both keys together deal NULL references to all partitions.
         cond = cond & (child["_child_spread"] == side["_parent_id"])
     joined = child.join(side, cond, how)
     key = F.col(parent.key)

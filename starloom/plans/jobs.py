@@ -344,7 +344,7 @@ def _loaded_targets(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
     from starloom.retail import SOURCE_ENTITIES
 
     wh = warehouse(spark, source_dir)
-    run_warehouse_load(wh, LOAD_TS)
+    run_warehouse_load(wh, LOAD_TS, tables={e.name for e in SOURCE_ENTITIES})
     return {e.name: wh.read("tgt", e.name) for e in SOURCE_ENTITIES}
 
 
@@ -375,7 +375,8 @@ def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     from starloom.operators.facts import reconcile_facts
 
     wh = warehouse(spark, source_dir)
-    run_warehouse_load(wh, LOAD_TS)
+    ensure_loaded(wh, LOAD_TS, "monthly_sales_fact")
+    ensure_loaded(wh, LOAD_TS, "store_product_month_fact")
     return reconcile_facts(wh.read("fact", "monthly_sales_fact"), wh.read("fact", "store_product_month_fact"))
 
 

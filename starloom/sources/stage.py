@@ -1,7 +1,8 @@
 """Landing CSV data sets in the stage as gzip files.
 
-The data records of each export are re-written gzip-compressed with the header at the top of
-every part file, so a reader that skips one header per file gets exactly the export's records.
+Exports are copied as text: no field is read, so a staged line is the exported line, byte for
+byte. Every staged part file starts with the header, so a reader that skips one header per file
+gets exactly the export's records.
 """
 
 from __future__ import annotations
@@ -9,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.csvtext import render_field
 from starloom.sources.csv_export import count_csv_records, write_lines_with_header
 
 
@@ -21,16 +21,15 @@ def _count_files(spark: SparkSession, path: str) -> int:
 
 
 def stage_data_set(spark: SparkSession, src: str, dst: str, header: str) -> None:
-    """Land one export as gzip files. Exports are read record by record, so a header or line
-    break inside quoted text stays there; fields are quoted again by the export's own rule."""
-    names = header.split(",")
-    records = (
-        spark.read.schema(", ".join(f"`{n}` string" for n in names))
-        .option("header", True).option("multiLine", True).option("escape", '"').option("lineSep", "\n")
-        .option("enforceSchema", True).csv(src)
-    )
-    lines = records.select(F.concat_ws(",", *[render_field(F.col(f"`{n}`"), "text") for n in names]).alias("line"))
-    write_lines_with_header(lines, header, dst, compression="gzip")
+    """Land one export as gzip files.
+
+    An exported part file, at most a task's output, is read as one text, so line breaks inside
+    quoted text stay where they are; only its header line and final line break are taken off,
+    and written again around what a task copies."""
+    files = spark.read.text(src, wholetext=True)
+    start = len(header) + 2  # after the header and its line break, counted from 1
+    body = F.expr(f"substring(value, {start}, length(value) - {start})")
+    write_lines_with_header(files.select(body.alias("line")).where("line != ''"), header, dst, compression="gzip")
 
 
 def stage_files(spark: SparkSession, export_dir: str, stage_dir: str, specs) -> DataFrame:
