@@ -293,6 +293,19 @@ def confirmed_pairs(pairs: DataFrame, texts: DataFrame, shingle_words: int, perc
     return with_sides(pairs, chosen, "text").where(linked("text_a", "text_b")).select("a", "b")
 
 
+def with_components(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Every document with the `component_id` of its class, null without one.
+
+    Classes with more than a thousandth of all documents, so fewer than a thousand, are sent to
+    their documents, which would otherwise all move to one task; others are joined by key.
+    """
+    key = ["set_key", "n_shingles"]
+    many = F.lit(sets.count() / 1000)
+    large = F.broadcast(components.where(F.col("copies") > many).drop("copies"))
+    small = components.where(F.col("copies") <= many).drop("copies")
+    return sets.join(large, key).union(sets.join(large, key, "left_anti").join(small, key, "left"))
+
+
 def group_near_duplicates(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 75
 ) -> DataFrame:
@@ -312,7 +325,10 @@ def group_near_duplicates(
     sets = written(sketch(documents, id_col, text_col, shingle_words), "sets")
     # An id is carried with each class, never a list of members, so a class of any size is one row.
     classes = written(
-        sets.where("set_key is not null and id is not null").groupBy("set_key", "n_shingles").agg(F.min("id").alias("id")), "classes"
+        sets.where("set_key is not null and id is not null")
+        .groupBy("set_key", "n_shingles")
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies")),
+        "classes",
     )
     heads = written(sets.join(classes.select("id"), "id", "left_semi").select("id", "keys", "signature"), "heads")
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
@@ -326,9 +342,9 @@ def group_near_duplicates(
     if not links.isEmpty():
         least = least_members(least.select(F.col("node").alias("a"), F.col("least").alias("b")).union(links))
     components = classes.join(least, classes["id"] == least["node"], "left").select(
-        "set_key", "n_shingles", F.coalesce("least", "id").alias("component_id")
+        "set_key", "n_shingles", "copies", F.coalesce("least", "id").alias("component_id")
     )
-    return sets.join(components, ["set_key", "n_shingles"], "left").select(
+    return with_components(sets, components).select(
         F.col("id").alias(id_col),
         "n_shingles",
         F.coalesce("component_id", "id").alias("component_id"),
