@@ -38,23 +38,6 @@ def monthly_store_product_sales(tmp_sales: DataFrame, load_ts) -> DataFrame:
     )
 
 
-def monthly_totals_by(sales_target: DataFrame, key: str, desc: str, dim: DataFrame) -> DataFrame:
-    """Rows, quantity and amount per dimension row and calendar month.
-
-    ``sales_target`` carries the dimension key ``key``; sums are taken before the small
-    description join, so the description is looked up once per group, not once per sale.
-    """
-    sums = sales_target.groupBy(key, month_start("transaction_time").alias("month")).agg(
-        F.count(F.lit(1)).alias("sales_rows"),
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        _money_sum("amount").alias("total_amount"),
-    )
-    names = dim.select(F.col(key).alias("_dim_key"), F.col(desc))
-    return sums.join(names, sums[key] == names["_dim_key"], "left").select(
-        key, desc, "month", "sales_rows", "total_quantity", "total_amount"
-    )
-
-
 def reconcile_facts(monthly: DataFrame, detail: DataFrame) -> DataFrame:
     """Month by month: the base fact's total, the detail fact summed over stores and
     products, and their difference. The NULL month is left out."""

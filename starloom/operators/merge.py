@@ -112,13 +112,6 @@ def resolve_skipped(definite, depends, already_skipped=()) -> list[int]:
     return sorted(skipped)
 
 
-def resolve_skipped_files(target: DataFrame, rows: DataFrame, already_skipped=()) -> list[int]:
-    """File sequence numbers that change nothing because two of their rows share an id
-    present in the target just before the file applies."""
-    definite, depends, _ = _file_facts(target, rows, "id", None)
-    return resolve_skipped(definite, depends, already_skipped)
-
-
 def merge_files(
     target: DataFrame,
     rows: DataFrame,
@@ -251,5 +244,5 @@ def merge_keys_only(target, source, spec, load_ts, key_policy="stable") -> DataF
 
 __all__ = [
     "AUDIT_COLUMNS", "MergeResult", "insert_all", "merge_dimension", "merge_files",
-    "merge_keys_only", "merge_refresh_audit", "resolve_skipped_files", "single_file",
+    "merge_keys_only", "merge_refresh_audit", "single_file",
 ]
