@@ -9,7 +9,7 @@ result of the sequential application is derived in one pass:
   applied file, so the skip decisions are resolved from a small table of file pairs;
 * for each id, the first applied file that holds it inserts all of its rows there, and
   every later applied file overwrites all target rows with that id;
-* the target is rewritten by one left join with one row per updated id (small next to the
+* the target's new rows come from one left join with one row per updated id (small next to the
   target, so adaptive execution can broadcast it), plus the keyed inserts.
 
 Merge rules (``EntitySpec.merge_rule``):
@@ -68,9 +68,10 @@ def insert_all(tmp: DataFrame, spec: EntitySpec, load_ts, start: int = 1) -> Dat
     )
 
 
-def _file_facts(target: DataFrame, rows: DataFrame, key: str, fail_flag: str | None):
+def _file_facts(target: DataFrame, rows: DataFrame, key: str, fail_flag: str | None, top_key: int | None):
     """One small collect: files that must be skipped outright, pairs (file, earlier file)
-    where the file conflicts if the earlier one applies, and the target's largest key.
+    where the file conflicts if the earlier one applies, and the target's largest key
+    (read from the target unless given).
 
     A file conflicts when two of its rows share an id present in the target just before
     it: either the id is in the target already (skipped outright) or an earlier file
@@ -89,9 +90,12 @@ def _file_facts(target: DataFrame, rows: DataFrame, key: str, fail_flag: str | N
     facts = definite.unionByName(edges)
     if fail_flag:
         facts = facts.unionByName(rows.where(F.col(fail_flag)).select(SEQ, F.lit(-1).alias("_other")))
-    top = target.agg(F.max(key).alias("_other")).select(F.lit(-2).alias(SEQ), "_other")
-    out = facts.distinct().unionByName(top).collect()
-    top_key = next((r["_other"] for r in out if r[SEQ] == -2), None) or 0
+    facts = facts.distinct()
+    if top_key is None:
+        facts = facts.unionByName(target.agg(F.max(key).alias("_other")).select(F.lit(-2).alias(SEQ), "_other"))
+    out = facts.collect()
+    if top_key is None:
+        top_key = next((r["_other"] for r in out if r[SEQ] == -2), None) or 0
     definite_set = {r[SEQ] for r in out if r[SEQ] >= 0 and r["_other"] == -1}
     depends: dict[int, set[int]] = {}
     for r in out:
@@ -120,6 +124,7 @@ def merge_files(
     key_policy: str = "stable",
     skipped=(),
     fail_flag: str | None = None,
+    top_key: int | None = None,
 ) -> MergeResult:
     """Apply file rows (TMP columns plus ``_seq`` and ``_ts``) to ``target``.
 
@@ -127,12 +132,15 @@ def merge_files(
     column of ``rows`` marking rows that make their whole file change nothing (such as a
     failed lookup). Id conflicts are resolved here. Pass materialized inputs: the keys of
     repeated identical rows come from their scan order.
+
+    ``target`` may be part of a table, if it has all rows there with the ids of ``rows``;
+    ``top_key`` is then the largest key of the whole table.
     """
     tmp_cols = spec.tmp_columns
     target = target.select(*spec.target_columns)
     extra = [fail_flag] if fail_flag else []
     rows = rows.select(SEQ, TS, *tmp_cols, *extra)
-    definite, depends, top = _file_facts(target, rows, spec.key, fail_flag)
+    definite, depends, top = _file_facts(target, rows, spec.key, fail_flag, top_key)
     skipped = resolve_skipped(definite, depends, skipped)
     rows = rows.select(SEQ, TS, *tmp_cols)
     applied = rows.where(~F.col(SEQ).isin(skipped)) if skipped else rows

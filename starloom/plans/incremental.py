@@ -5,10 +5,10 @@ arrival as load time. Every parent key is looked up in the parent's target after
 parent's own incremental load. All pending files of an entity are merged in one set-based
 pass (:func:`starloom.operators.merge.merge_files`), which equals applying them one by one.
 
-Progress is kept in the warehouse ledger: before a target version is written, the batch of
-files it holds is recorded under that version number; a batch counts as applied only once
-its version has committed. A restart therefore never applies a file twice and never loses
-one.
+Only the ranges of ids that a batch touches are read and rewritten
+(:mod:`starloom.plans.merge_targets`). Progress is kept in the warehouse ledger: before a batch
+is saved, its files are recorded under its number; they count as applied only once the batch
+has committed. A restart therefore never applies a file twice and never loses one.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from starloom.operators.lookups import lookup_parent_key
 from starloom.operators.merge import SEQ, TS, merge_files
+from starloom.plans.merge_targets import (
+    committed_batches, create_target, finish_batches, next_batch, save_batch, top_key, touched_part,
+)
+from starloom.retail import ENTITIES
 from starloom.specs import EntitySpec
 from starloom.warehouse import Warehouse
 
@@ -29,11 +33,7 @@ REPORT_SCHEMA = (
 
 def applied_files(wh: Warehouse, table: str) -> set[str]:
     """File names whose batch has committed into ``table``."""
-    out: set[str] = set()
-    for entry in wh.entries(f"batches_{table}").values():
-        if wh.committed("tgt", table, entry["version"]):
-            out.update(entry["files"])
-    return out
+    return {f for batch in committed_batches(wh, table) for f in batch["files"]}
 
 
 def resolve_file_rows(wh: Warehouse, spec: EntitySpec, rows: DataFrame) -> DataFrame:
@@ -60,15 +60,18 @@ def apply_staged_files(
     *,
     table: str | None = None,
     key_policy: str = "stable",
+    keep_replaced: bool = False,
 ) -> DataFrame:
     """Merge the rows of ``files`` (``(file_name, first_staged_at)``, accepted files of
     the entity) into target ``table`` of ``wh``; files already applied are left out.
+    ``keep_replaced`` saves the target's earlier rows with the files' ids as ``replaced``.
     Returns the target after the merge."""
     table = table or spec.name
+    target = finish_batches(wh, spec, table)
     done = applied_files(wh, table)
     pending = sorted((f for f in files if f[0] not in done), key=lambda f: (f[1], f[0]))
     if not pending:
-        return wh.read("tgt", table)
+        return target
     spark = wh.spark
     order = spark.createDataFrame(
         [(name, i, ts) for i, (name, ts) in enumerate(pending)],
@@ -78,14 +81,15 @@ def apply_staged_files(
         "file_name", SEQ, TS, *spec.column_names
     )
     resolved = resolve_file_rows(wh, spec, rows)
-    version = wh.next_version("tgt", table, ledger=f"batches_{table}")
+    version = next_batch(wh, table)
     stage_version = wh.next_version("tmp", f"{table}_files")
     stage = wh.replace("tmp", f"{table}_files", resolved.select(
         "file_name", SEQ, TS, *spec.tmp_columns, "_dropped", "_unresolved"
     ), version=stage_version)
     merge_rows = stage.where(~F.col("_dropped"))
-    result = merge_files(wh.read("tgt", table), merge_rows, spec, key_policy=key_policy,
-                         fail_flag="_unresolved")
+    part = touched_part(wh, table, merge_rows)
+    result = merge_files(part, merge_rows, spec, key_policy=key_policy, fail_flag="_unresolved",
+                         top_key=top_key(wh, table))
 
     dropped = stage.where("_dropped").groupBy(SEQ).agg(F.count(F.lit(1)).alias("_ndropped"))
     report = (
@@ -100,24 +104,15 @@ def apply_staged_files(
         )
     )
     wh.replace("report", f"{table}_v{version:06d}", report)
-    wh.record(f"batches_{table}", f"v{version:06d}", {
-        "version": version, "files": [f[0] for f in pending], "stage_version": stage_version,
-    })
-    return wh.replace("tgt", table, result.target, version=version)
-
-
-def committed_batches(wh: Warehouse, table: str) -> list[dict]:
-    """Ledger entries of the committed batches of ``table``, oldest first."""
-    out = [e for e in wh.entries(f"batches_{table}").values() if wh.committed("tgt", table, e["version"])]
-    return sorted(out, key=lambda e: e["version"])
+    if keep_replaced:
+        wh.replace("replaced", table, part.join(merge_rows.select("id").distinct(), "id", "left_semi"), version=version)
+    return save_batch(wh, spec, table, version, result.target,
+                      files=[f[0] for f in pending], stage_version=stage_version)
 
 
 def change_report(wh: Warehouse, table: str) -> DataFrame:
     """Per-file outcome of every committed batch of ``table``."""
-    parts = []
-    for entry in wh.entries(f"batches_{table}").values():
-        if wh.committed("tgt", table, entry["version"]):
-            parts.append(wh.read("report", f"{table}_v{entry['version']:06d}"))
+    parts = [wh.read("report", f"{table}_v{batch['version']:06d}") for batch in committed_batches(wh, table)]
     if not parts:
         return wh.spark.createDataFrame([], REPORT_SCHEMA)
     out = parts[0]
@@ -128,6 +123,4 @@ def change_report(wh: Warehouse, table: str) -> DataFrame:
 
 def init_target(base: Warehouse, inc: Warehouse, entity: str, table: str | None = None) -> None:
     """Start the incremental target from the rebuilt target, once."""
-    table = table or entity
-    if not inc.exists("tgt", table):
-        inc.replace("tgt", table, base.read("tgt", entity), version=1)
+    create_target(inc, ENTITIES[entity], base.read("tgt", entity), table)

@@ -9,8 +9,8 @@ Layout under ``root``::
 
 A table's current version is its highest-numbered version directory holding Spark's
 ``_SUCCESS`` marker, so a replacement becomes visible only after its write commits and a
-failed load leaves the previous version readable. Older versions are kept; nothing the
-warehouse did not write in the same run is removed.
+failed load leaves the previous version readable. Older versions are kept. Merge targets are
+the exception: batches replace ranges of their rows in place (see ``plans.merge_targets``).
 """
 
 from __future__ import annotations
@@ -162,14 +162,20 @@ class Warehouse:
         versions = self._versions(layer, name)
         return versions[-1] if versions else None
 
-    def replace(self, layer: str, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
-        """Write ``df`` as the next version of a table and return the committed table.
+    def replace(
+        self, layer: str, name: str, df: DataFrame, version: int | None = None, partition_by: str | None = None,
+    ) -> DataFrame | None:
+        """Write ``df`` as the next version of a table and return the committed table (None for a
+        partitioned one, which has no columns to read while it is empty).
 
         The write goes to a new version folder, so ``df`` may read the table it replaces;
         if the write fails, the previous version stays current.
         """
         nxt = version or self.next_version(layer, name)
         path = f"{self.table_dir(layer, name)}/v{nxt:06d}"
+        if partition_by:
+            df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+            return None
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 

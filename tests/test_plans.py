@@ -45,7 +45,7 @@ def test_monthly_rollup_aggregates_before_joining(spark, small):
 def test_merge_plan_streams_the_target(spark, small):
     inc = jobs.incremental_warehouse(spark, small, "sales")
     stage = inc.read("tmp", "sales_files")
-    result = merge_files(inc.read_version("tgt", "sales", 1), stage.where("not _dropped"), SALES,
+    result = merge_files(jobs.warehouse(spark, small).read("tgt", "sales"), stage.where("not _dropped"), SALES,
                          fail_flag="_unresolved")
     plan = _plan(result.target)
     assert not any(b in plan for b in BANNED), plan
