@@ -44,7 +44,9 @@ def least_members(edges: DataFrame) -> DataFrame:
     edges = written(edges.where(F.col("a") != F.col("b")).select("a", "b"), "edges")
     known, many = None, HUB_SHARE * edges.count()
     while True:
-        edges = written(_towards_least(_towards_least(edges, True, many), False, many).distinct(), "edges")
+        # Written between the steps too: a step reads its edges several times, and plans of both would hold the first as often.
+        edges = written(_towards_least(edges, True, many), "edges")
+        edges = written(_towards_least(edges, False, many).distinct(), "edges")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == known:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("least"))
