@@ -622,3 +622,17 @@ def backfill_late_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     inc = incremental_warehouse(spark, source_dir, "sales")
     filled = inc.child("backfilled")
     return filled.replace("tgt", "sales", backfill_customers(incremental_load_sales(spark, source_dir), inc.read("tgt", "customer")))
+
+
+def match_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of customer ids that probably describe one person: one address, names at most one edit apart."""
+    from starloom.operators.customer_matches import matching_customers
+
+    return matching_customers(incremental_warehouse(spark, source_dir, "customer").read("tgt", "customer"))
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and distinct buyers at every level of geography, product hierarchy and time."""
+    from starloom.plans.sales_cube import sales_cube as cube
+
+    return cube(_loaded_targets(spark, source_dir))
