@@ -9,6 +9,7 @@ ledger instead of recomputing them, and a stopped load resumes.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import uuid
 
@@ -636,3 +637,16 @@ def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     from starloom.plans.sales_cube import sales_cube as cube
 
     return cube(_loaded_targets(spark, source_dir))
+
+
+#: Returns are proved on the last known quarter, which begins at the first date, and forecast from the second on.
+RETURN_CUTOFFS = (datetime.date(2024, 10, 1), datetime.date(2025, 1, 1))
+
+
+def predict_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each customer buys again within three months, for the last known quarter as proof and for the next."""
+    from starloom.plans.returning_customers import purchase_days, returning_customers
+
+    wh = warehouse(spark, source_dir)
+    days = wh.replace("tmp", "purchase_days", purchase_days(wh.source(ENTITIES["sales"])))
+    return returning_customers(days, *RETURN_CUTOFFS)
