@@ -650,3 +650,18 @@ def predict_returning_customers(spark: SparkSession, source_dir: str) -> DataFra
     wh = warehouse(spark, source_dir)
     days = wh.replace("tmp", "purchase_days", purchase_days(wh.source(ENTITIES["sales"])))
     return returning_customers(days, *RETURN_CUTOFFS)
+
+
+def withdraw_sales_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales target without the first staged sales file that was applied to it, as if it had never been delivered."""
+    from starloom.plans.incremental import change_report
+    from starloom.plans.withdrawals import withdraw_file
+
+    inc, sales = incremental_warehouse(spark, source_dir, "sales"), ENTITIES["sales"]
+    applied = {r[0] for r in change_report(inc, "sales").where("status = 'applied'").select("file_name").collect()}
+    files = accepted_files(spark, source_dir, "sales")
+    first = min((f for f in files if f[0] in applied), key=lambda f: (f[1], f[0]), default=None)
+    if first is None:
+        return inc.read("tgt", "sales").select(*sales.target_columns)
+    loaded = warehouse(spark, source_dir).read("tgt", "sales")
+    return withdraw_file(inc, sales, first[0], loaded, parsed_staged(spark, source_dir, "sales"), files)
