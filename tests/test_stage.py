@@ -2,7 +2,7 @@ import gzip
 from pathlib import Path
 
 from starloom.retail import PRODUCT
-from starloom.sources.csv_export import export_csv
+from starloom.sources.csv_export import export_csv, records_per_part
 from starloom.sources.csv_load import load_csv
 from starloom.sources.stage import stage_data_set
 
@@ -36,3 +36,18 @@ def test_an_empty_export(spark, scratch):
     export_csv(rows, PRODUCT, f"{scratch}/export", count=False)
     stage_data_set(spark, f"{scratch}/export", f"{scratch}/stage", PRODUCT.header)
     assert load_csv(spark, f"{scratch}/stage", PRODUCT).count() == 0
+
+
+def test_part_files_stay_small_however_many_rows_a_task_exports(spark, scratch, monkeypatch):
+    monkeypatch.setattr("starloom.sources.csv_export.PART_CHARACTERS", 30_000)
+    most = records_per_part(PRODUCT)
+    # Invented names with a line break, so that a part cut inside a record would not load.
+    rows = spark.range(3 * most + 1).selectExpr("id", "id % 7 AS subcategory_id", "concat('two\nlines ', id) AS product_desc").coalesce(1)
+    assert export_csv(rows, PRODUCT, f"{scratch}/export") == 3 * most + 1
+    stage_data_set(spark, f"{scratch}/export", f"{scratch}/stage", PRODUCT.header)
+
+    exported = _texts(f"{scratch}/export", lambda p: p.read_bytes().decode())
+    staged = _texts(f"{scratch}/stage", lambda p: gzip.decompress(p.read_bytes()).decode())
+    assert len(exported) == 4 and sorted(exported) == sorted(staged)
+    assert all(t.startswith(PRODUCT.header + "\n") and len(t) <= 30_000 for t in staged)
+    assert sorted(load_csv(spark, f"{scratch}/stage", PRODUCT).collect()) == sorted(rows.collect())
