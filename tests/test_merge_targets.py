@@ -9,7 +9,7 @@ import pytest
 from starloom.operators.merge import merge_files
 from starloom.plans import merge_targets
 from starloom.plans.incremental import apply_staged_files, applied_files
-from starloom.plans.merge_targets import create_target, finish_batches, top_key
+from starloom.plans.merge_targets import copy_waiting, create_target, current_rows, finish_batches, top_key
 from starloom.retail import COUNTRY
 from starloom.warehouse import Warehouse
 
@@ -101,3 +101,38 @@ def test_replaced_rows_are_kept_on_request(wh):
     start(wh, range(25))
     apply(wh, "f1", [(12, "new"), (30, "added")], keep_replaced=True)
     assert [(r.id, r.country_desc) for r in wh.read("replaced", "country").collect()] == [(12, "old 12")]
+
+
+def test_changes_that_wait_leave_every_range_unchanged_until_they_are_copied(wh, monkeypatch):
+    ids = [3, 3, 14, 25, 99]
+    start(wh, ids)
+    before = files(wh)
+    whole = wh.spark.createDataFrame(target_rows(ids), COUNTRY.target_schema)
+    batches = [[(3, "a"), (26, "b"), (26, "b")], [(14, "c"), (14, "d"), (500, "never")], [(26, None), (99, "e"), (-13, "f")]]
+    for n, rows in enumerate(batches):
+        found = apply(wh, f"f{n}", rows, wait=True)
+        source = wh.spark.createDataFrame([(0, T0 + dt.timedelta(days=1), *r) for r in rows],
+                                          "_seq int, _ts timestamp_ntz, id bigint, country_desc string")
+        whole = merge_files(whole, source, COUNTRY).target.checkpoint()
+        assert Counter(map(tuple, found.collect())) == Counter(map(tuple, whole.collect()))
+        assert files(wh) == before
+    expected = Counter(map(tuple, whole.collect()))
+    with monkeypatch.context() as stopped:  # the copy stops before it begins, and the next run makes up for it
+        stopped.setattr(merge_targets, "finish_batches", lambda *_: None)
+        copy_waiting(wh, COUNTRY, "country")
+    for _ in range(2):
+        assert Counter(map(tuple, copy_waiting(wh, COUNTRY, "country").collect())) == expected
+    assert files(wh) != before and current_rows(wh, "country").count() == len(list(expected.elements()))
+    assert applied_files(wh, "country") == {"f0", "f1", "f2"}
+    # A batch of the usual kind after waiting ones keeps their changes.
+    apply(wh, "f3", [(3, "g")], wait=True)
+    assert {r.id: r.country_desc for r in apply(wh, "f4", [(14, "h")]).collect()}[3] == "g"
+
+
+def test_many_waiting_changes_are_copied(wh, monkeypatch):
+    monkeypatch.setattr(merge_targets, "LEAST_WAITING", 1)
+    start(wh, range(25))
+    apply(wh, "f1", [(12, "new")], wait=True)
+    assert wh.read("tgt", "country").where("country_desc = 'new'").count() == 0
+    apply(wh, "f2", [(1, "new")], wait=True)
+    assert wh.read("tgt", "country").where("country_desc = 'new'").count() == 2
